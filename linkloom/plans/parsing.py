@@ -10,6 +10,30 @@ from linkloom.plans import inputs
 from linkloom.sources.edge_list import classify_lines, line_counts, rejected_lines
 
 
+# Reference SQL (DuckDB dialect) for the parse, over a view ``edge_lines``:
+# the same skip / valid rules, stated independently of the Spark parser.
+PARSED_EDGES_SQL = r"""
+WITH t AS (
+  SELECT line_id, dataset, regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS s
+  FROM edge_lines
+), f AS (
+  SELECT line_id, dataset, s, string_split_regex(s, '[ \t\r]+') AS p FROM t
+  WHERE s <> '' AND NOT starts_with(s, '#')
+)
+SELECT line_id, dataset, TRY_CAST(p[1] AS BIGINT) AS src, TRY_CAST(p[2] AS BIGINT) AS dst, 1 AS attr
+FROM f
+WHERE len(p) >= 2
+  AND regexp_full_match(p[1], '[+-]?[0-9]+') AND regexp_full_match(p[2], '[+-]?[0-9]+')
+  AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
+"""
+
+DISTINCT_EDGES_SQL = f"""
+WITH e AS ({PARSED_EDGES_SQL})
+SELECT dataset, src, dst, count(*) AS multiplicity, min(line_id) AS first_line_id
+FROM e GROUP BY dataset, src, dst
+"""
+
+
 def edge_list_parse(spark: SparkSession, base: str) -> DataFrame:
     """Valid edge lines of every graph as ``(line_id, dataset, src, dst, attr)``."""
     return inputs.all_edges(spark, base)

@@ -8,6 +8,44 @@ from pyspark.sql import functions as F
 from linkloom.operators import graph as g
 from linkloom.operators.dense import dense_rank_ids
 from linkloom.plans import inputs
+from linkloom.plans.parsing import PARSED_EDGES_SQL
+
+# Reference SQL (DuckDB dialect) for the shape views of the default graphs.
+OUT_DEGREES_SQL = f"""
+WITH e AS ({PARSED_EDGES_SQL})
+SELECT src AS node_id, count(*) AS out_degree FROM e WHERE dataset = 'web_a' GROUP BY src
+"""
+
+DEGREE_SEQUENCE_SQL = f"""
+WITH d AS ({OUT_DEGREES_SQL})
+SELECT out_degree, count(*) AS vertices FROM d GROUP BY out_degree
+"""
+
+EDGE_WEIGHTS_SQL = f"""
+WITH e AS ({PARSED_EDGES_SQL}), w AS (SELECT * FROM e WHERE dataset = 'web_a')
+SELECT line_id, src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS weight FROM w
+"""
+
+INBOUND_WEIGHT_SUM_SQL = f"""
+WITH w AS ({EDGE_WEIGHTS_SQL})
+SELECT dst AS node_id, sum(weight) AS in_weight FROM w GROUP BY dst
+"""
+
+MIN_IN_NEIGHBOR_SQL = f"""
+WITH e AS ({PARSED_EDGES_SQL})
+SELECT dst AS node_id, min(src) AS min_src FROM e WHERE dataset = 'social' GROUP BY dst
+"""
+
+CANONICAL_EDGES_SQL = f"""
+WITH e AS ({PARSED_EDGES_SQL})
+SELECT line_id, least(src, dst) AS lo, greatest(src, dst) AS hi, 1 AS attr
+FROM e WHERE dataset = 'social'
+"""
+
+RECIPROCAL_LINKS_SQL = f"""
+WITH e AS ({PARSED_EDGES_SQL}), s AS (SELECT DISTINCT src, dst FROM e WHERE dataset = 'social' AND src <> dst)
+SELECT x.src AS a, x.dst AS b FROM s x JOIN s y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst
+"""
 
 
 def out_degrees(spark: SparkSession, base: str, dataset: str = "web_a") -> DataFrame:

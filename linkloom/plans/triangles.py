@@ -10,6 +10,34 @@ from linkloom.operators.steps import cut
 from linkloom.operators.graph import simple_undirected
 from linkloom.operators.triangles import triangles, vertex_triangles
 from linkloom.plans import inputs
+from linkloom.plans.parsing import PARSED_EDGES_SQL
+
+# Reference SQL (DuckDB dialect): triangles of the undirected simple social graph.
+_UNDIRECTED_SQL = f"""
+SELECT DISTINCT least(src, dst) AS lo, greatest(src, dst) AS hi
+FROM ({PARSED_EDGES_SQL}) WHERE dataset = 'social' AND src <> dst
+"""
+
+TRIANGLES_SQL = f"""
+WITH p AS ({_UNDIRECTED_SQL})
+SELECT a.lo AS x, a.hi AS y, b.hi AS z
+FROM p a JOIN p b ON a.lo = b.lo AND a.hi < b.hi JOIN p c ON c.lo = a.hi AND c.hi = b.hi
+"""
+
+TRIANGLE_COUNT_SQL = f"""
+WITH p AS ({_UNDIRECTED_SQL}), t AS ({TRIANGLES_SQL}),
+v AS (SELECT lo AS node_id FROM p UNION SELECT hi FROM p),
+m AS (SELECT x AS node_id FROM t UNION ALL SELECT y FROM t UNION ALL SELECT z FROM t)
+SELECT v.node_id, count(m.node_id) AS triangles FROM v LEFT JOIN m USING (node_id) GROUP BY v.node_id
+"""
+
+TRIANGLE_TOTAL_SQL = f"""
+WITH p AS ({_UNDIRECTED_SQL}), t AS ({TRIANGLES_SQL})
+SELECT (SELECT count(*) FROM (SELECT lo FROM p UNION SELECT hi FROM p)) AS vertices,
+       (SELECT count(*) FROM p) AS pairs,
+       (SELECT count(*) FROM t) AS triangles,
+       3 * (SELECT count(*) FROM t) AS vertex_triangle_sum
+"""
 
 
 def _pairs(spark: SparkSession, base: str, dataset: str) -> DataFrame:
