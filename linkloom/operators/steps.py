@@ -58,11 +58,13 @@ class Stepper:
     """Materialises the states of an iterative job, one Spark job per step.
 
     Each step's DataFrame is persisted and its metrics are computed by the
-    single action that also fills the cache.  Every ``every`` steps the
-    state is checkpointed to the shared checkpoint folder (reading from the
-    cache), which truncates the lineage, so a lost executor recomputes at
-    most ``every`` steps; the previous step's cache is released as soon as
-    the new one is filled.
+    single action that also fills the cache.  The first state and every
+    ``every``-th one after it are checkpointed to the shared checkpoint
+    folder (reading from the cache), which truncates the lineage, so a lost
+    executor recomputes at most ``every`` steps.  Checkpointing the first
+    state matters: a step refers to the previous state more than once, so
+    the plan of an uncut input would be copied 2^k times in k steps.  The
+    previous step's cache is released as soon as the new one is filled.
     """
 
     def __init__(self, every: int = 5):
@@ -80,7 +82,7 @@ class Stepper:
         else:
             vals = {"rows": d.count()}
         self.count += 1
-        if self.count % self.every == 0:
+        if self.count == 1 or self.count % self.every == 0:
             c = d.checkpoint(eager=True)
             d.unpersist()
             d = c
