@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TRIM = r"^[ \t\r]+|[ \t\r]+$"
+_WS = " \t\r"
 _SPLIT = r"[ \t\r]+"
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -28,29 +28,46 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (skipped/valid/rejected), ``reason``, ``src`` and ``dst``.
 
     ``lines`` needs a string column ``line``; all other columns pass through.
+    The trimmed text, its fields and the per-field tests are computed in
+    successive projections, each once per line: Catalyst keeps a projection
+    separate when merging it would repeat a costly expression, and values
+    used only inside ``when`` branches are not shared otherwise.
     """
-    trimmed = F.regexp_replace(F.col("line"), _TRIM, "")
-    fields = F.split(trimmed, _SPLIT)
-    f1, f2 = fields.getItem(0), fields.getItem(1)
-    n1, n2 = f1.try_cast("bigint"), f2.try_cast("bigint")
-    skipped = (trimmed == "") | trimmed.startswith("#")
-    few = F.size(fields) < 2
-    bad = ~(f1.rlike(_INTEGER) & f2.rlike(_INTEGER))
-    out = n1.isNull() | n2.isNull()
+    keep = lines.columns
+    t = lines.select("*", F.btrim(F.col("line"), F.lit(_WS)).alias("_t"))
+    f = t.select("*", F.split(F.col("_t"), _SPLIT).alias("_f"))
+    g = f.select(
+        "*",
+        ((F.col("_t") == "") | F.col("_t").startswith("#")).alias("_skip"),
+        (F.size("_f") < 2).alias("_few"),
+        F.get("_f", 0).alias("_f1"),
+        F.get("_f", 1).alias("_f2"),
+    )
+    h = g.select(
+        *keep, "_skip", "_few",
+        (F.col("_f1").rlike(_INTEGER) & F.col("_f2").rlike(_INTEGER)).alias("_num"),
+        F.col("_f1").try_cast("bigint").alias("_n1"),
+        F.col("_f2").try_cast("bigint").alias("_n2"),
+    )
     reason = (
-        F.when(skipped, F.lit(None))
-        .when(few, F.lit("too_few_fields"))
-        .when(bad, F.lit("bad_number"))
-        .when(out, F.lit("out_of_range"))
+        F.when(F.col("_skip"), F.lit(None).cast("string"))
+        .when(F.col("_few"), F.lit("too_few_fields"))
+        .when(~F.col("_num"), F.lit("bad_number"))
+        .when(F.col("_n1").isNull() | F.col("_n2").isNull(), F.lit("out_of_range"))
     )
-    status = F.when(skipped, "skipped").when(reason.isNull(), "valid").otherwise("rejected")
-    valid = status == "valid"
-    return lines.select(
-        "*",
+    r = h.select("*", reason.alias("reason"))
+    status = (
+        F.when(F.col("_skip"), F.lit("skipped"))
+        .when(F.col("reason").isNull(), F.lit("valid"))
+        .otherwise(F.lit("rejected"))
+    )
+    valid = F.col("reason").isNull() & ~F.col("_skip")
+    return r.select(
+        *keep,
         status.alias("status"),
-        reason.alias("reason"),
-        F.when(valid, n1).alias("src"),
-        F.when(valid, n2).alias("dst"),
+        "reason",
+        F.when(valid, F.col("_n1")).alias("src"),
+        F.when(valid, F.col("_n2")).alias("dst"),
     )
 
 
