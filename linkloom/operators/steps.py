@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.session import checkpoint_root
+
 
 class StepStore:
     """Committed iteration states of one run, kept under ``folder``."""
@@ -98,14 +100,10 @@ class Stepper:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+    """Compute ``df`` once into the shared checkpoint folder and go on from there.
 
-    ``DataFrame.checkpoint`` writes the data in a second job; persisting
-    first lets that job read the cache instead of recomputing the plan.
+    Spark removes the files when the result is no longer referenced, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    from pyspark import StorageLevel
-
-    d = df.persist(StorageLevel.MEMORY_AND_DISK)
-    c = d.checkpoint(eager=True)
-    d.unpersist()
-    return c
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
