@@ -15,32 +15,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.steps import cut
+
+#: Sets of at most this many keys are sent to every task; larger ones are joined by a shuffle.
+BROADCAST_KEYS = 500_000
+
 
 def leader_pairs(banded: DataFrame) -> DataFrame:
     """Distinct pairs ``(a, b)``, ``a < b``, of records to compare.
 
     ``banded`` has one row per record: ``node`` (unique, any ordered type)
-    and ``bands`` (array of band hashes).
+    and ``bands`` (array of band hashes).  Bands are matched on a short hash
+    of the node; should two nodes share it, both are compared.
     """
-    members = banded.select("node", F.explode("bands").alias("band"))
+    short = F.xxhash64("node")
+    members = banded.select(short.alias("id"), F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = members.join(sizes, "band")
-    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
-    draws = [F.struct(F.xxhash64(*key).alias("draw"), "node") for key in (("node", "band"), ("band", "node"))]
+    shared = cut(members.join(sizes, "band"))
+    met = shared.groupBy("id").agg(F.sum("size").alias("met"))
+    draws = [F.struct(F.xxhash64(*key).alias("draw"), "id") for key in (("id", "band"), ("band", "id"))]
     leaders = (
-        shared.join(met, "node")
+        shared.join(met, "id")
         .groupBy("band")
         .agg(
             F.array(
-                F.max(F.struct("met", "node"))["node"],
-                *(pick(draw)["node"] for draw in draws for pick in (F.min, F.max)),
+                F.max(F.struct("met", "id"))["id"],
+                *(pick(draw)["id"] for draw in draws for pick in (F.min, F.max)),
             ).alias("leaders")
         )
     )
-    return (
+    pairs = (
         shared.join(leaders, "band")
-        .select("node", F.explode("leaders").alias("leader"))
-        .filter("node != leader")
-        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        .select("id", F.explode("leaders").alias("leader"))
+        .filter("id != leader")
+        .select(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("other"))
         .distinct()
     )
+    nodes = banded.select(short.alias("id"), "node")
+    return (
+        pairs.join(nodes.withColumnRenamed("node", "x"), "id")
+        .select(F.col("other").alias("id"), "x")
+        .join(nodes.withColumnRenamed("node", "y"), "id")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    )
+
+
+def rows_of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row of ``rows`` for each ``node`` that occurs in ``pairs`` (``a``, ``b``)."""
+    wanted = cut(pairs.selectExpr("stack(2, a, b) as (node)").distinct())
+    if wanted.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, "node", "left_semi").dropDuplicates(["node"])

@@ -23,6 +23,7 @@ texts without words are grouped only with equal texts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm.clusters import leader_pairs
-from linkloom.llm.tokens import mix, shingles, terms, text_slices
+from linkloom.llm.clusters import leader_pairs, rows_of_pairs
+from linkloom.llm.tokens import mix, shingles, similarities, terms, text_slices
 from linkloom.operators.components import linked_components
 from linkloom.operators.steps import cut
 from linkloom.sources.tables import read_table
@@ -140,22 +141,16 @@ def _sketch(idf: np.ndarray) -> Callable[[Batches], Batches]:
 def _similar(idf: np.ndarray, threshold: float) -> Callable[[Batches], Batches]:
     """Keep the pairs ``(a, b, text of a, text of b)`` that are similar enough."""
 
-    def weights(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, _, data, offsets in text_slices(column):
-            term, count, first = terms(*shingles(data, offsets))
-            weight = count * idf[_slot(term)]
-            for i in range(len(first) - 1):
-                yield term[first[i] : first[i + 1]], weight[first[i] : first[i + 1]]
+    def weighted(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        term, count, first = terms(*shingles(data, offsets))
+        return term, count * idf[_slot(term)], first
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            keep = []
-            for (ta, wa), (tb, wb) in zip(weights(batch.column(2)), weights(batch.column(3)), strict=True):
-                at = np.minimum(np.searchsorted(tb, ta), len(tb) - 1)
-                both = tb[at] == ta
-                shared = float(np.minimum(wa[both], wb[at[both]]).sum())
-                keep.append(shared >= threshold * (float(wa.sum()) + float(wb.sum()) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for lo, hi, data, offsets in text_slices(batch.column(2)):
+                other = next(text_slices(batch.column(3).slice(lo, hi - lo), sys.maxsize))
+                near = similarities(weighted(data, offsets), weighted(*other[2:])) >= threshold
+                yield batch.select([0, 1]).slice(lo, hi - lo).filter(pa.array(near))
 
     return run
 
@@ -170,8 +165,7 @@ def text_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     texts = docs.select(_fingerprint(), "text")
     banded = cut(texts.mapInArrow(_sketch(idf), "node binary, bands array<long>").dropDuplicates(["node"]))
     pairs = cut(leader_pairs(banded))
-    wanted = pairs.selectExpr("stack(2, a, b) as (node)").distinct()
-    involved = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    involved = rows_of_pairs(texts, pairs)
     links = (
         pairs.join(involved.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(involved.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")

@@ -83,7 +83,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     lo = 0
     while lo < len(column):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1)
+        hi = max(lo + 1, int(np.searchsorted(offsets - offsets[lo], limit, "right")) - 1)
         yield lo, hi, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
         lo = hi
 
@@ -149,3 +149,26 @@ def terms(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     distinct = key[new]
     first = np.searchsorted(distinct, np.arange(len(offsets), dtype=_U) << _U(44))
     return distinct & _U((1 << 44) - 1), np.diff(np.append(new, len(key))), first
+
+
+def similarities(
+    left: tuple[np.ndarray, np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray, np.ndarray]
+) -> np.ndarray:
+    """Weighted Jaccard similarity of the i-th set on the left to the i-th on the right; 0 where both are empty.
+
+    Each side is ``(terms, weights, offsets)`` with terms as ``terms`` gives them.
+    """
+    row, key, weight = [], [], []
+    for term, weights, first in (left, right):
+        rows = np.repeat(np.arange(len(first) - 1, dtype=_U), np.diff(first))
+        row.append(rows.astype(np.int64))
+        key.append((rows << _U(44)) | term)
+        weight.append(np.asarray(weights, np.float64))
+    n = len(left[2]) - 1
+    total = sum(np.bincount(r, w, n) for r, w in zip(row, weight, strict=True))
+    if not len(key[1]):
+        return np.zeros(n)
+    at = np.minimum(np.searchsorted(key[1], key[0]), len(key[1]) - 1)
+    both = key[1][at] == key[0]
+    shared = np.bincount(row[0][both], np.minimum(weight[0][both], weight[1][at[both]]), n)
+    return shared / np.maximum(total - shared, 1e-12)
