@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading/trailing white space of a free-text field.
-_EDGE_WS = r"^\s+|\s+$"
+_EDGE_WS = r"^\s+|\s+\z"
 # Scheme and host: everything up to the first '/', '?' or '#' after '://'.
-_SCHEME_HOST = r"^(.*?://[^/?#]*)(.*)$"
+_SCHEME_HOST = r"(?s)^(.*?://[^/?#]*)(.*)\z"
 
 
 def strip_ws(col: Column | str) -> Column:

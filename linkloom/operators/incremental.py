@@ -21,13 +21,11 @@ graph.  The work of step 2 is limited to the vertices whose distance changed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.steps import Stepper, cut
-
 from linkloom.operators.components import component_labels
+from linkloom.operators.steps import cut
 
 
 def merge_components(old: DataFrame, added: DataFrame) -> DataFrame:
@@ -54,41 +52,29 @@ def merge_components(old: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def repair_distances(old: DataFrame, pairs: DataFrame, source: int, max_rounds: int = 100000) -> DataFrame:
+def repair_distances(old: DataFrame, pairs: DataFrame, source: int) -> DataFrame:
     """Hop distances ``(node_id, dist)`` on ``pairs`` from ``source``, repaired from ``old``."""
-    spark = pairs.sparkSession
-    e = pairs.select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    o = cut(old.select("node_id", F.col("dist").cast("int").alias("dist")))
-    max_d = o.agg(F.max("dist")).first()[0]
-    kept = spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"), F.lit(0).alias("dist"))
-    level = kept
-    for k in range(1, (max_d or 0) + 1):
-        at_k = o.filter(F.col("dist") == k).select("node_id")
-        reached = e.join(level.select(F.col("node_id").alias("src")), "src").select(
-            F.col("dst").alias("node_id")
-        ).distinct()
-        level = cut(reached.join(at_k, "node_id", "left_semi").select("node_id", F.lit(k).alias("dist")))
+    links = cut(pairs.select("src", "dst").distinct())
+    old = cut(old.select("node_id", F.col("dist").cast("int").alias("dist")))
+    level = pairs.sparkSession.range(1).select(F.lit(source).cast("bigint").alias("node_id"), F.lit(0).alias("dist"))
+    kept = level
+    for k in range(1, (old.agg(F.max("dist")).first()[0] or 0) + 1):
+        at_k = old.filter(F.col("dist") == k).select("node_id")
+        reached = links.join(level.select(F.col("node_id").alias("src")), "src").select(F.col("dst").alias("node_id"))
+        level = cut(reached.distinct().join(at_k, "node_id", "left_semi").select("node_id", F.lit(k).alias("dist")))
         if level.isEmpty():
             break
         kept = kept.unionByName(level)
-    d = cut(kept)
-    frontier = d
-    stepper = Stepper(5)
-    for _ in range(max_rounds):
-        cand = (
-            e.join(frontier.select(F.col("node_id").alias("src"), F.col("dist").alias("fd")), "src")
+    distances = frontier = cut(kept)
+    while not frontier.isEmpty():
+        found = (
+            links.join(frontier.select(F.col("node_id").alias("src"), "dist"), "src")
             .groupBy(F.col("dst").alias("node_id"))
-            .agg((F.min("fd") + 1).alias("dist"))
+            .agg((F.min("dist") + 1).alias("dist"))
         )
-        cur = d.select("node_id", F.col("dist").alias("old_d"))
-        improved = cut(
-            cand.join(cur, "node_id", "left")
-            .filter(F.col("old_d").isNull() | (F.col("dist") < F.col("old_d")))
-            .select("node_id", "dist")
+        known = distances.select("node_id", F.col("dist").alias("known"))
+        frontier = cut(
+            found.join(known, "node_id", "left").filter("known is null or dist < known").select("node_id", "dist")
         )
-        if improved.isEmpty():
-            break
-        d, _ = stepper.step(d.join(improved.select("node_id"), "node_id", "left_anti").unionByName(improved))
-        frontier = improved
-    e.unpersist()
-    return d
+        distances = cut(distances.join(frontier.select("node_id"), "node_id", "left_anti").unionByName(frontier))
+    return distances

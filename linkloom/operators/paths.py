@@ -1,6 +1,6 @@
-"""Breadth-first hop distances, from one source or from a set of seeds.
+"""Distances from one source or from a set of seeds: in hops, or by link weight.
 
-The search is level-synchronous: the frontier (vertices first reached at
+The hop search is level-synchronous: the frontier (vertices first reached at
 the previous level) is joined with the edges on ``src``, candidate
 destinations are reduced to one row each (the smallest seed), and the ones
 not reached before become the next frontier.  Each level is written once
@@ -11,10 +11,12 @@ after its last written level.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.steps import cut
+from linkloom.operators.vertex_program import VertexProgram, run_vertex_program
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -46,7 +48,7 @@ def bfs_levels(
     ``folder`` must be a fresh or previously used folder of the same run.
     """
     spark = edges.sparkSession
-    e = edges.select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    e = cut(edges.select("src", "dst").distinct())
     done = _committed_levels(spark, folder)
     if done == 0:
         lvl0 = seeds.select("node_id").distinct().select(
@@ -71,7 +73,26 @@ def bfs_levels(
         more = int(obs.get.get("n") or 0) > 0
         frontier = spark.read.parquet(path)
         k += 1
-    e.unpersist()
     return spark.read.parquet(folder).select(
         "node_id", F.col("level").cast("int").alias("dist"), "seed"
     )
+
+
+def weighted_distances(edges: DataFrame, source: int) -> DataFrame:
+    """``(node_id, dist)``: the least total ``weight`` from ``source`` to every vertex it reaches.
+
+    ``edges`` are ``(src, dst, weight)`` with weights above 0.  Vertices whose
+    distance fell in the last superstep offer shorter ways along their
+    links, until none is shorter.  A source without a link reaches nothing.
+    """
+    unreached = float("inf")
+    start = F.when(F.col("node_id") == source, F.lit(0.0)).otherwise(F.lit(unreached))
+    program = VertexProgram(
+        ["dist"],
+        lambda vertex, offer: {"dist": F.least(vertex["dist"], offer)},
+        lambda src, dst, edge: F.when(src["dist"] + edge["weight"] < dst["dist"], src["dist"] + edge["weight"]),
+        "min",
+    )
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("node_id")).distinct().withColumn("dist", start)
+    result = run_vertex_program(vertices, edges, program, unreached, None, "out", ["weight"])
+    return result.state.filter(F.col("dist") < unreached)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import endpoints, out_degrees, weighted_pairs
-from linkloom.operators.linear import IterationResult, linear_iterate
+from linkloom.operators.linear import linear_iterate, push_changes
 from linkloom.operators.steps import StepStore
 
 DAMPING = 0.85
@@ -39,26 +39,25 @@ def pagerank_converged(
     rel_tol: float = 1e-4,
     previous: DataFrame | None = None,
     store: StepStore | None = None,
-) -> IterationResult:
-    """Ranks within ``rel_tol`` (relative) of the exact fixed point.
+) -> DataFrame:
+    """``(node_id, rank)`` within ``rel_tol`` (relative) of the exact fixed point.
 
-    ``previous`` ``(node_id, rank)`` - typically the converged ranks before
-    the graph changed - is the starting point where given; vertices missing
-    there start at 0.15 and ranks of vertices no longer present are dropped.
+    With ``previous`` ``(node_id, rank)`` - the converged ranks before the
+    graph changed - only the changes are worked out and passed on.  Vertices
+    missing there start at 0.15, vertices no longer in the graph are dropped.
     """
-    v = endpoints(edges)
-    if previous is not None:
-        v = v.join(previous.select("node_id", F.col("rank").alias("x")), "node_id", "left")
-        x = F.coalesce("x", F.lit(RESET))
+    v, pairs = endpoints(edges), weighted_pairs(edges)
+    if previous is None:
+        state = v.select("node_id", F.lit(RESET).alias("base"), F.lit(RESET).alias("x"))
+        tol = _step_tol(rel_tol, DAMPING)
+        ranks = linear_iterate(state, pairs, DAMPING, rel_tol=tol, floor=RESET, store=store).state
     else:
-        x = F.lit(RESET)
-    state = v.select("node_id", F.lit(RESET).alias("base"), x.alias("x"))
-    res = linear_iterate(
-        state, weighted_pairs(edges), DAMPING, rel_tol=_step_tol(rel_tol, DAMPING),
-        floor=RESET, store=store,
-    )
-    res.state = res.state.select("node_id", F.col("x").alias("rank"))
-    return res
+        x = F.coalesce("rank", F.lit(RESET))
+        state = v.join(previous.select("node_id", "rank"), "node_id", "left").select(
+            "node_id", F.lit(RESET).alias("base"), x.alias("x")
+        )
+        ranks = push_changes(state, pairs, DAMPING, _step_tol(rel_tol, DAMPING), RESET, store)
+    return ranks.select("node_id", F.col("x").alias("rank"))
 
 
 def personalized_pagerank(
@@ -109,15 +108,14 @@ def trust_rank_converged(
     rel_tol: float = 1e-4,
     previous: DataFrame | None = None,
     store: StepStore | None = None,
-) -> IterationResult:
-    """TrustRank fixed point within ``rel_tol``, optionally warm-started from ``previous``."""
-    state = _seed_state(edges, seeds, previous)
-    res = linear_iterate(
-        state, weighted_pairs(edges), DAMPING, rel_tol=_step_tol(rel_tol, DAMPING),
-        floor=1e-9, store=store,
-    )
-    res.state = res.state.select("node_id", F.col("x").alias("trust"))
-    return res
+) -> DataFrame:
+    """TrustRank fixed point within ``rel_tol``, or the changes since ``previous`` where given."""
+    state, pairs, tol = _seed_state(edges, seeds, previous), weighted_pairs(edges), _step_tol(rel_tol, DAMPING)
+    if previous is None:
+        trust = linear_iterate(state, pairs, DAMPING, rel_tol=tol, floor=1e-9, store=store).state
+    else:
+        trust = push_changes(state, pairs, DAMPING, tol, 1e-9, store)
+    return trust.select("node_id", F.col("x").alias("trust"))
 
 
 def follow_pairs(edges: DataFrame) -> DataFrame:
@@ -154,8 +152,8 @@ def tunk_rank_converged(
     rel_tol: float = 1e-6,
     previous: DataFrame | None = None,
     store: StepStore | None = None,
-) -> IterationResult:
-    """TunkRank fixed point within ``rel_tol``, optionally warm-started from ``previous``."""
+) -> DataFrame:
+    """TunkRank fixed point within ``rel_tol``, or the changes since ``previous`` where given."""
     v, w = _tunk_inputs(pairs)
     if previous is not None:
         v = v.join(previous.select("node_id", F.col("influence").alias("x")), "node_id", "left")
@@ -163,6 +161,8 @@ def tunk_rank_converged(
     else:
         x = F.col("base")
     state = v.select("node_id", "base", x.alias("x"))
-    res = linear_iterate(state, w, p, rel_tol=_step_tol(rel_tol, p), floor=1e-9, store=store)
-    res.state = res.state.select("node_id", F.col("x").alias("influence"))
-    return res
+    if previous is None:
+        influence = linear_iterate(state, w, p, rel_tol=_step_tol(rel_tol, p), floor=1e-9, store=store).state
+    else:
+        influence = push_changes(state, w, p, _step_tol(rel_tol, p), 1e-9, store)
+    return influence.select("node_id", F.col("x").alias("influence"))

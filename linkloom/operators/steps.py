@@ -8,17 +8,31 @@ with the same folder resumes from its last committed step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.session import checkpoint_root
 
 
+#: Tables of at most this many rows (two or three numbers each) are sent to every task; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 200_000
+
+
+def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` for the smaller side of a join, given that it has at most ``rows`` rows."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 class StepStore:
     """Committed iteration states of one run, kept under ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        """Without a ``folder``, a new one under the checkpoint folder that holds the latest state only."""
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.scratch = folder is None
+        self.folder = (folder or f"{checkpoint_root(spark)}/linkloom/scratch/{uuid.uuid4().hex}").rstrip("/")
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -48,62 +62,33 @@ class StepStore:
         return best
 
     def save(self, step: int, df: DataFrame) -> DataFrame:
-        """Write the state of ``step`` (overwriting a half-written attempt) and read it back."""
-        df.write.mode("overwrite").parquet(self.path(step))
+        """Write the state of ``step`` and read it back.
+
+        The table gets its name when it is complete.  If another run of the
+        same job completed the step meanwhile, that one's table is used.
+        """
+        if not self.committed(step):
+            draft = f"{self.folder}/draft-{uuid.uuid4().hex}"
+            df.write.parquet(draft)
+            fs, source = self._fs(draft)
+            _, target = self._fs(self.path(step))
+            if self.committed(step) or not fs.rename(source, target):
+                fs.delete(source, True)
+            if self.scratch and step:
+                fs.delete(self._fs(self.path(step - 1))[1], True)
         return self.load(step)
 
     def load(self, step: int) -> DataFrame:
         return self.spark.read.parquet(self.path(step))
 
 
-class Stepper:
-    """Materialises the states of an iterative job, one Spark job per step.
-
-    Each step's DataFrame is persisted and its metrics are computed by the
-    single action that also fills the cache.  The first state and every
-    ``every``-th one after it are checkpointed to the shared checkpoint
-    folder (reading from the cache), which truncates the lineage, so a lost
-    executor recomputes at most ``every`` steps.  Checkpointing the first
-    state matters: a step refers to the previous state more than once, so
-    the plan of an uncut input would be copied 2^k times in k steps.  The
-    previous step's cache is released as soon as the new one is filled.
-    """
-
-    def __init__(self, every: int = 5):
-        self.every = max(1, every)
-        self.count = 0
-        self._live: DataFrame | None = None
-
-    def step(self, df: DataFrame, metrics: list | None = None) -> tuple[DataFrame, dict]:
-        from pyspark import StorageLevel
-
-        d = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if metrics:
-            row = d.agg(*metrics).first()
-            vals = row.asDict() if row is not None else {}
-        else:
-            vals = {"rows": d.count()}
-        self.count += 1
-        if self.count == 1 or self.count % self.every == 0:
-            c = d.checkpoint(eager=True)
-            d.unpersist()
-            d = c
-        if self._live is not None:
-            self._live.unpersist()
-        self._live = d if d.storageLevel.useMemory or d.storageLevel.useDisk else None
-        return d, vals
-
-    def close(self) -> None:
-        if self._live is not None:
-            self._live.unpersist()
-            self._live = None
-
-
 def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and go on from there.
 
     Spark removes the files when the result is no longer referenced, if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.  Jobs of many
+    steps use a ``StepStore``: a checkpointed table passes on what the
+    optimizer derived about its columns, which piles up over steps.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from linkloom.operators.components import component_labels, component_sizes
 from linkloom.operators.graph import endpoints
 from linkloom.operators.incremental import merge_components
+from linkloom.operators.steps import cut
 from linkloom.plans import inputs
+from linkloom.plans.publish import publishes
 from linkloom.sources.copurchase import copurchase_pairs, returned_bulk_filter
 from linkloom.sources.tables import read_table
 
 
+@publishes()
 def connected_components(spark: SparkSession, base: str, dataset: str = "social") -> DataFrame:
     """Weakly connected components, labelled by their smallest vertex id."""
-    e = inputs.edges(spark, base, dataset)
+    e = cut(inputs.edges(spark, base, dataset))
     return component_labels(endpoints(e), e)
 
 
@@ -38,5 +41,5 @@ def incremental_components(spark: SparkSession, base: str, dataset: str = "web_a
 
 def copurchase_components(spark: SparkSession, base: str) -> DataFrame:
     """Components of the co-purchase graph of returned bulk lines, with sizes."""
-    e = copurchase_pairs(read_table(spark, base, "lineitem"), returned_bulk_filter(30.0))
+    e = cut(copurchase_pairs(read_table(spark, base, "lineitem"), returned_bulk_filter(30.0)))
     return component_sizes(component_labels(endpoints(e), e))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.plans import inputs
+from linkloom.plans.publish import publishes
 from linkloom.sources.labels import label_conflicts
 from linkloom.sources.tables import read_table
 
 
+@publishes()
 def latest_seed_labels(spark: SparkSession, base: str) -> DataFrame:
     """The current judgement per page (latest wins, spam on a tie)."""
     return inputs.labels(spark, base)

@@ -13,9 +13,11 @@ from linkloom.operators.components import component_labels
 from linkloom.operators.dense import dense_rank_ids
 from linkloom.operators.rank import pagerank
 from linkloom.plans import inputs
+from linkloom.plans.publish import publishes
 from linkloom.sources.crawl import keyed_pages
 
 
+@publishes()
 def merge_graph_vertices(spark: SparkSession, base: str) -> DataFrame:
     """One vertex per distinct URL key of both crawls, numbered densely in byte order."""
     k = keyed_pages(inputs.web_nodes(spark, base))
@@ -33,6 +35,7 @@ def _page_ids(spark: SparkSession, base: str, merged: DataFrame) -> DataFrame:
     return k.join(merged.select("url_key", "merged_id"), "url_key").select("dataset", "node_id", "merged_id")
 
 
+@publishes()
 def merge_graph_edges(spark: SparkSession, base: str, merged: DataFrame | None = None) -> DataFrame:
     """Links of both crawls re-keyed to merged ids; repeats and self-loops kept."""
     if merged is None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import distinct_links as _distinct_links
 from linkloom.plans import inputs
+from linkloom.plans.publish import publishes
 from linkloom.sources.edge_list import classify_lines, line_counts, rejected_lines
 
 
@@ -34,6 +35,7 @@ FROM e GROUP BY dataset, src, dst
 """
 
 
+@publishes("dataset")
 def edge_list_parse(spark: SparkSession, base: str) -> DataFrame:
     """Valid edge lines of every graph as ``(line_id, dataset, src, dst, attr)``."""
     return inputs.all_edges(spark, base)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import endpoints
 from linkloom.operators.incremental import repair_distances
-from linkloom.operators.paths import bfs_levels
+from linkloom.operators.paths import bfs_levels, weighted_distances
 from linkloom.plans import inputs
+from linkloom.plans.publish import publishes
 from linkloom.plans.ranking import trusted_seeds
 from linkloom.session import CODE_VERSION, input_fingerprint, run_folder
 
@@ -60,6 +61,7 @@ def trusted_reach(spark: SparkSession, base: str, dataset: str = "web_a") -> Dat
     return d.select("node_id", "dist", F.col("seed").alias("nearest_seed"))
 
 
+@publishes()
 def incremental_shortest_path(
     spark: SparkSession, base: str, dataset: str = "web_a", source: int = 1
 ) -> DataFrame:
@@ -68,3 +70,8 @@ def incremental_shortest_path(
     new_pairs = inputs.grown_pairs(spark, base, dataset)
     d = repair_distances(old, new_pairs, source)
     return d.select("node_id", F.col("dist").cast("double").alias("dist"))
+
+
+def weighted_shortest_path(spark: SparkSession, base: str, dataset: str = "web_a", source: int = 1) -> DataFrame:
+    """Least total link weight from ``source`` to every page it reaches in the current web graph."""
+    return weighted_distances(inputs.link_state(spark, base, dataset).select("src", "dst", "weight"), source)

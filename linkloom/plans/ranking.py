@@ -9,9 +9,11 @@ from linkloom.functions.order import top_k
 from linkloom.operators import graph as g
 from linkloom.operators import rank as R
 from linkloom.operators import threshold as T
+from linkloom.operators.dense import dense_rank_ids
 from linkloom.operators.steps import StepStore, cut
-from linkloom.operators.vertex_program import VertexProgram, log_frame, run_vertex_program
+from linkloom.operators.vertex_program import ProgramResult, VertexProgram, log_frame, run_vertex_program
 from linkloom.plans import inputs
+from linkloom.plans.publish import publishes
 from linkloom.plans.crawl import host_link_graph
 from linkloom.session import CODE_VERSION, input_fingerprint, run_folder
 from linkloom.sources.copurchase import copurchase_pairs
@@ -19,17 +21,6 @@ from linkloom.sources.crawl import pages
 from linkloom.sources.tables import read_table
 
 
-_RUNS: dict = {}
-
-
-def _memo(spark: SparkSession, key: tuple, run):
-    """Share one run of a vertex program between its state and its log queries."""
-    k = (spark.sparkContext.applicationId, *key)
-    if k not in _RUNS:
-        _RUNS[k] = run()
-    return _RUNS[k]
-
-
 def _store(spark: SparkSession, job: str, base: str, *params) -> StepStore:
     fp = input_fingerprint(spark, base)
     return StepStore(spark, run_folder(spark, job, base, fp, CODE_VERSION, *params))
@@ -40,7 +31,7 @@ def _store(spark: SparkSession, job: str, base: str, *params) -> StepStore:
 
 def pagerank(spark: SparkSession, base: str, dataset: str = "web_a", iterations: int = 20) -> DataFrame:
     """Fixed-step PageRank; every step is committed, so a stopped run resumes."""
-    e = inputs.edges(spark, base, dataset)
+    e = cut(inputs.edges(spark, base, dataset))
     return R.pagerank(e, iterations, _store(spark, "pagerank", base, dataset, iterations))
 
 
@@ -54,19 +45,15 @@ def pagerank_top(spark: SparkSession, base: str, dataset: str = "web_a", k: int
 
 def pagerank_converged(spark: SparkSession, base: str, dataset: str = "web_a", rel_tol: float = 1e-4) -> DataFrame:
     """PageRank within ``rel_tol`` of its fixed point; resumable."""
-    e = inputs.edges(spark, base, dataset)
+    e = cut(inputs.edges(spark, base, dataset))
     store = _store(spark, "pagerank_converged", base, dataset, rel_tol)
-    return R.pagerank_converged(e, rel_tol, store=store).state
+    return R.pagerank_converged(e, rel_tol, store=store)
 
 
 def host_pagerank(spark: SparkSession, base: str, dataset: str = "web_a", iterations: int = 20) -> DataFrame:
     """PageRank over distinct host-to-host links (within-host links dropped)."""
-    h = host_link_graph(spark, base, dataset).filter(F.col("src_host") != F.col("dst_host"))
-    ids = (
-        h.select(F.explode(F.array("src_host", "dst_host")).alias("host"))
-        .distinct()
-        .select("host", F.xxhash64("host").alias("hid"))
-    )
+    h = cut(host_link_graph(spark, base, dataset).filter(F.col("src_host") != F.col("dst_host")))
+    ids = dense_rank_ids(h.select(F.explode(F.array("src_host", "dst_host")).alias("host")).distinct(), "host", "hid")
     e = (
         h.join(ids.select(F.col("host").alias("src_host"), F.col("hid").alias("src")), "src_host")
         .join(ids.select(F.col("host").alias("dst_host"), F.col("hid").alias("dst")), "dst_host")
@@ -88,12 +75,9 @@ def copurchase_pagerank_top(spark: SparkSession, base: str, k: int = 10) -> Data
 # ------------------------------------------------------ threshold family
 
 
-def _threshold_run(spark: SparkSession, base: str, dataset: str):
-    def run():
-        e = inputs.edges(spark, base, dataset)
-        return T.threshold_pagerank(g.endpoints(e), g.weighted_pairs(e))
-
-    return _memo(spark, ("threshold", base, dataset), run)
+def _threshold_run(spark: SparkSession, base: str, dataset: str) -> ProgramResult:
+    e = cut(inputs.edges(spark, base, dataset))
+    return T.threshold_pagerank(g.endpoints(e), g.weighted_pairs(e))
 
 
 def threshold_pagerank(spark: SparkSession, base: str, dataset: str = "web_a") -> DataFrame:
@@ -106,16 +90,11 @@ def threshold_pagerank_log(spark: SparkSession, base: str, dataset: str = "web_a
     return log_frame(spark, _threshold_run(spark, base, dataset).log)
 
 
-def _frozen_run(spark: SparkSession, base: str, dataset: str):
-    def run():
-        e = inputs.edges(spark, base, dataset)
-        flags = inputs.age_flags(spark, base, dataset).select("node_id", "is_new")
-        v = g.endpoints(e).join(flags, "node_id", "left").select(
-            "node_id", F.coalesce("is_new", F.lit(True)).alias("is_new")
-        )
-        return T.frozen_pagerank(v, g.weighted_pairs(e))
-
-    return _memo(spark, ("frozen", base, dataset), run)
+def _frozen_run(spark: SparkSession, base: str, dataset: str) -> ProgramResult:
+    e = cut(inputs.edges(spark, base, dataset))
+    flags = inputs.age_flags(spark, base, dataset).select("node_id", "is_new")
+    v = g.endpoints(e).join(flags, "node_id", "left").select("node_id", F.coalesce("is_new", F.lit(True)).alias("is_new"))
+    return T.frozen_pagerank(v, g.weighted_pairs(e))
 
 
 def frozen_pagerank(spark: SparkSession, base: str, dataset: str = "web_a") -> DataFrame:
@@ -152,12 +131,9 @@ def delta_inputs(spark: SparkSession, base: str, dataset: str = "web_a"):
     return v, e
 
 
-def _delta_run(spark: SparkSession, base: str, dataset: str):
-    def run():
-        v, e = delta_inputs(spark, base, dataset)
-        return T.delta_pagerank(v, cut(e))
-
-    return _memo(spark, ("delta", base, dataset), run)
+def _delta_run(spark: SparkSession, base: str, dataset: str) -> ProgramResult:
+    v, e = delta_inputs(spark, base, dataset)
+    return T.delta_pagerank(v, e)
 
 
 def delta_pagerank(spark: SparkSession, base: str, dataset: str = "web_a") -> DataFrame:
@@ -186,7 +162,7 @@ def personalized_pagerank(
     spark: SparkSession, base: str, dataset: str = "cite", source: int | None = None
 ) -> DataFrame:
     """Personalised PageRank scores of all vertices reachable from ``source``."""
-    e = inputs.edges(spark, base, dataset)
+    e = cut(inputs.edges(spark, base, dataset))
     s = default_source(e) if source is None else source
     return R.personalized_pagerank(e, s, store=_store(spark, "personalized_pagerank", base, dataset, s))
 
@@ -210,7 +186,7 @@ def trusted_seeds(spark: SparkSession, base: str) -> DataFrame:
 
 def trust_rank(spark: SparkSession, base: str, dataset: str = "web_a", iterations: int = 20) -> DataFrame:
     """TrustRank from the pages currently judged trusted (fixed steps)."""
-    e = inputs.edges(spark, base, dataset)
+    e = cut(inputs.edges(spark, base, dataset))
     store = _store(spark, "trust_rank", base, dataset, iterations)
     return R.trust_rank(e, trusted_seeds(spark, base), iterations, store)
 
@@ -219,14 +195,14 @@ def incremental_trust_rank(spark: SparkSession, base: str, dataset: str = "web_a
     """TrustRank fixed point after the change feed, warm-started from the snapshot's."""
     seeds = trusted_seeds(spark, base)
     old = R.trust_rank_converged(
-        inputs.snapshot_pairs(spark, base, dataset), seeds,
+        cut(inputs.snapshot_pairs(spark, base, dataset)), seeds,
         store=_store(spark, "trust_rank_snapshot", base, dataset),
-    ).state
+    )
     new = R.trust_rank_converged(
-        inputs.grown_pairs(spark, base, dataset), seeds, previous=old,
+        cut(inputs.grown_pairs(spark, base, dataset)), seeds, previous=old,
         store=_store(spark, "trust_rank_grown", base, dataset),
     )
-    return new.state
+    return new
 
 
 # ------------------------------------------------------------- TunkRank
@@ -234,7 +210,7 @@ def incremental_trust_rank(spark: SparkSession, base: str, dataset: str = "web_a
 
 def tunk_rank(spark: SparkSession, base: str, p: float = 0.5, iterations: int = 20) -> DataFrame:
     """TunkRank influence of every member of the follow graph."""
-    pairs = R.follow_pairs(inputs.edges(spark, base, "social"))
+    pairs = cut(R.follow_pairs(inputs.edges(spark, base, "social")))
     return R.tunk_rank(pairs, p, iterations, _store(spark, "tunk_rank", base, p, iterations))
 
 
@@ -256,9 +232,9 @@ def incremental_tunk_rank(old_edges: DataFrame, new_edges: DataFrame, p: float =
     arrived since; both are ``(src, dst)``.
     """
     old_pairs = R.follow_pairs(old_edges)
-    prev = R.tunk_rank_converged(old_pairs, p).state
+    prev = R.tunk_rank_converged(old_pairs, p)
     grown = R.follow_pairs(old_edges.select("src", "dst").unionByName(new_edges.select("src", "dst")))
-    return R.tunk_rank_converged(grown, p, previous=prev).state
+    return R.tunk_rank_converged(grown, p, previous=prev)
 
 
 # ------------------------------------------------------- incremental rank
@@ -267,18 +243,19 @@ def incremental_tunk_rank(old_edges: DataFrame, new_edges: DataFrame, p: float =
 def snapshot_ranks(spark: SparkSession, base: str, dataset: str = "web_a") -> DataFrame:
     """Converged ranks of the snapshot's distinct links (the previous result)."""
     return R.pagerank_converged(
-        inputs.snapshot_pairs(spark, base, dataset),
+        cut(inputs.snapshot_pairs(spark, base, dataset)),
         store=_store(spark, "pagerank_snapshot", base, dataset),
-    ).state
+    )
 
 
+@publishes()
 def incremental_pagerank(spark: SparkSession, base: str, dataset: str = "web_a") -> DataFrame:
     """Converged ranks after the change feed, started from the snapshot's ranks."""
     old = snapshot_ranks(spark, base, dataset)
     return R.pagerank_converged(
-        inputs.grown_pairs(spark, base, dataset), previous=old,
+        cut(inputs.grown_pairs(spark, base, dataset)), previous=old,
         store=_store(spark, "pagerank_grown", base, dataset),
-    ).state
+    )
 
 
 def rank_movers(spark: SparkSession, base: str, dataset: str = "web_a", k: int = 20) -> DataFrame:
@@ -296,15 +273,15 @@ def rank_movers(spark: SparkSession, base: str, dataset: str = "web_a", k: int =
 # --------------------------------------------------- generic vertex program
 
 
-def vertex_program_iteration(spark: SparkSession, base: str, dataset: str = "social", max_steps: int = 40) -> DataFrame:
+def vertex_program_iteration(spark: SparkSession, base: str, dataset: str = "social") -> DataFrame:
     """Smallest id upstream of every vertex, as a vertex program with active sets.
 
     State ``label`` starts at the vertex's own id; a vertex messaged in the
     previous step sends its label along out-edges where it is smaller than
     the destination's; messages merge by ``min``.  Returns the final labels
-    with the superstep (``settled_step``) after which the run ended.
+    with the number of supersteps that carried messages.
     """
-    e = inputs.edges(spark, base, dataset).select("src", "dst")
+    e = cut(inputs.edges(spark, base, dataset).select("src", "dst"))
     v = g.endpoints(e).select("node_id", F.col("node_id").alias("label"))
     prog = VertexProgram(
         ["label"],
@@ -312,7 +289,7 @@ def vertex_program_iteration(spark: SparkSession, base: str, dataset: str = "soc
         lambda src, dst, _e: F.when(src["label"] < dst["label"], src["label"]),
         "min",
     )
-    res = run_vertex_program(v, e, prog, None, max_steps, "out")
+    res = run_vertex_program(v, e, prog, None, None, "out")
     steps = len(res.log)
     return res.state.select(
         "node_id", F.col("label").alias("min_upstream"), F.lit(steps).alias("supersteps")

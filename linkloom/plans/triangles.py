@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.steps import cut
@@ -65,13 +65,16 @@ def triangle_total(spark: SparkSession, base: str, dataset: str = "social") -> D
     return t.withColumn("vertex_triangle_sum", F.col("triangles") * 3)
 
 
+def _range_of(node: str, width: int) -> Column:
+    """``floor(node / width)`` in whole numbers, for ids of any size and sign."""
+    return F.expr(f"{node} div {width} - if({node} % {width} < 0, 1, 0)")
+
+
 def triangle_buckets(spark: SparkSession, base: str, dataset: str = "social", width: int = 10000) -> DataFrame:
     """Triangles inside each id range ``[b * width, (b + 1) * width)``."""
     p = _pairs(spark, base, dataset)
-    inside = p.withColumn("bucket", F.floor(F.col("lo") / width).cast("bigint")).filter(
-        F.col("bucket") == F.floor(F.col("hi") / width)
-    )
-    t = triangles(inside.select("lo", "hi")).select(F.floor(F.col("a") / width).cast("bigint").alias("bucket"))
+    inside = p.withColumn("bucket", _range_of("lo", width)).filter(F.col("bucket") == _range_of("hi", width))
+    t = triangles(inside.select("lo", "hi")).select(_range_of("a", width).alias("bucket"))
     per = t.groupBy("bucket").agg(F.count(F.lit(1)).alias("triangles"))
     buckets = inside.select("bucket").distinct()
     return buckets.join(per, "bucket", "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pkgutil
 
 from pyspark.sql import SparkSession
 
@@ -36,30 +37,33 @@ def run_folder(spark: SparkSession, job: str, *parts: object) -> str:
     return f"{checkpoint_root(spark)}/linkloom/{job}/{key}"
 
 
+def _sources(folders, package: str):
+    """Source texts of a package's modules, read without importing them, from folders or archives."""
+    for module in pkgutil.iter_modules(folders, package):
+        spec = module.module_finder.find_spec(module.name)
+        yield spec.loader.get_source(module.name) or ""
+        if spec.submodule_search_locations:
+            yield from _sources(spec.submodule_search_locations, module.name + ".")
+
+
 def _code_version() -> str:
     """Hash of this library's source, so stored steps of older code are never resumed."""
-    import pathlib
+    import linkloom
 
-    root = pathlib.Path(__file__).parent
-    h = hashlib.sha1()
-    for p in sorted(root.rglob("*.py")):
-        h.update(p.read_bytes())
-    return h.hexdigest()[:12]
+    return hashlib.sha1("\0".join(_sources(linkloom.__path__, "linkloom.")).encode()).hexdigest()[:12]
 
 
 CODE_VERSION = _code_version()
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Length and modification time of every file under ``path`` (Hadoop file system)."""
+    """Total size of the files under ``path`` and the modification times of the tables in it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return "missing"
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    size = fs.getContentSummary(p)
+    parts = [f"{st.getPath().getName()}:{st.getModificationTime()}" for st in fs.listStatus(p)]
+    parts.append(f"{size.getFileCount()}:{size.getLength()}")
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]

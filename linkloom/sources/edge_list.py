@@ -10,87 +10,77 @@ fit a signed 64-bit value; further fields are ignored.  Anything else is
 * ``bad_number``     - field one or two is not ``[+-]?[0-9]+``;
 * ``out_of_range``   - such a field does not fit a signed 64-bit integer.
 
-Everything is a narrow projection (no shuffle); the parse scales with the
-number of lines and runs inside whole-stage code generation.
+Every rule is an anchored pattern over the whole line, so valid lines are
+recognised in one pass and only they have their numbers taken out.  All of it
+is a narrow projection (no shuffle).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WS = " \t\r"
-_SPLIT = r"[ \t\r]+"
-_INTEGER = r"^[+-]?[0-9]+$"
+_SKIPPED = r"^[ \t\r]*(?:#|\z)"
+_ONE_FIELD = r"^[ \t\r]*[^ \t\r]+[ \t\r]*\z"
+_TWO_NUMBERS = r"(?s)^[ \t\r]*({0})[ \t\r]+({0})(?:[ \t\r].*)?\z"
+_EDGE = _TWO_NUMBERS.format("[+-]?[0-9]+")
+#: Numbers of up to 18 digits fit 64 bits whatever they are.
+_SHORT_EDGE = _TWO_NUMBERS.format("[+-]?0*[0-9]{1,18}")
+
+
+def _number(field: int) -> Column:
+    return F.regexp_extract("line", _EDGE, field).try_cast("bigint")
+
+
+def _is_edge() -> Column:
+    return F.col("line").rlike(_SHORT_EDGE) | (F.col("line").rlike(_EDGE) & _number(1).isNotNull() & _number(2).isNotNull())
+
+
+def _status() -> Column:
+    return (
+        F.when(F.col("line").rlike(_SKIPPED), F.lit("skipped")).when(_is_edge(), F.lit("valid")).otherwise(F.lit("rejected"))
+    )
+
+
+def _reason() -> Column:
+    return (
+        F.when(F.col("line").rlike(_ONE_FIELD), F.lit("too_few_fields"))
+        .when(~F.col("line").rlike(_EDGE), F.lit("bad_number"))
+        .otherwise(F.lit("out_of_range"))
+    )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (skipped/valid/rejected), ``reason``, ``src`` and ``dst``.
 
     ``lines`` needs a string column ``line``; all other columns pass through.
-    The trimmed text, its fields and the per-field tests are computed in
-    successive projections, each once per line: Catalyst keeps a projection
-    separate when merging it would repeat a costly expression, and values
-    used only inside ``when`` branches are not shared otherwise.
     """
-    keep = lines.columns
-    t = lines.select("*", F.btrim(F.col("line"), F.lit(_WS)).alias("_t"))
-    f = t.select("*", F.split(F.col("_t"), _SPLIT).alias("_f"))
-    g = f.select(
+    valid = F.col("status") == "valid"
+    return lines.select("*", _status().alias("status")).select(
         "*",
-        ((F.col("_t") == "") | F.col("_t").startswith("#")).alias("_skip"),
-        (F.size("_f") < 2).alias("_few"),
-        F.get("_f", 0).alias("_f1"),
-        F.get("_f", 1).alias("_f2"),
-    )
-    h = g.select(
-        *keep, "_skip", "_few",
-        (F.col("_f1").rlike(_INTEGER) & F.col("_f2").rlike(_INTEGER)).alias("_num"),
-        F.col("_f1").try_cast("bigint").alias("_n1"),
-        F.col("_f2").try_cast("bigint").alias("_n2"),
-    )
-    reason = (
-        F.when(F.col("_skip"), F.lit(None).cast("string"))
-        .when(F.col("_few"), F.lit("too_few_fields"))
-        .when(~F.col("_num"), F.lit("bad_number"))
-        .when(F.col("_n1").isNull() | F.col("_n2").isNull(), F.lit("out_of_range"))
-    )
-    r = h.select("*", reason.alias("reason"))
-    status = (
-        F.when(F.col("_skip"), F.lit("skipped"))
-        .when(F.col("reason").isNull(), F.lit("valid"))
-        .otherwise(F.lit("rejected"))
-    )
-    valid = F.col("reason").isNull() & ~F.col("_skip")
-    return r.select(
-        *keep,
-        status.alias("status"),
-        "reason",
-        F.when(valid, F.col("_n1")).alias("src"),
-        F.when(valid, F.col("_n2")).alias("dst"),
+        F.when(F.col("status") == "rejected", _reason()).alias("reason"),
+        F.when(valid, _number(1)).alias("src"),
+        F.when(valid, _number(2)).alias("dst"),
     )
 
 
 def parse_edges(lines: DataFrame) -> DataFrame:
     """Valid lines as edges ``(line_id, dataset, src, dst, attr)``; repeats kept."""
-    c = classify_lines(lines.select("line_id", "dataset", "line"))
-    return c.filter(F.col("status") == "valid").select(
-        "line_id", "dataset", "src", "dst", F.lit(1).alias("attr")
+    return lines.filter(_is_edge()).select(
+        "line_id", "dataset", _number(1).alias("src"), _number(2).alias("dst"), F.lit(1).alias("attr")
     )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines with their raw text and the first failing reason."""
-    c = classify_lines(lines.select("line_id", "dataset", "file", "line_no", "line"))
-    return c.filter(F.col("status") == "rejected").select(
-        "line_id", "dataset", "file", "line_no", "line", "reason"
+    return lines.filter(_status() == "rejected").select(
+        "line_id", "dataset", "file", "line_no", "line", _reason().alias("reason")
     )
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """Per dataset: total, skipped, valid (edges) and rejected line counts."""
-    c = classify_lines(lines.select("dataset", "line"))
-    return c.groupBy("dataset").agg(
+    return lines.select("dataset", _status().alias("status")).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("status") == "skipped").alias("skipped_lines"),
         F.count_if(F.col("status") == "valid").alias("edges"),

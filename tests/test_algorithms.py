@@ -51,7 +51,7 @@ def test_pagerank_matches_power_iteration(edges):
 
 
 def test_pagerank_converged_is_fixed_point(edges):
-    got = {r["node_id"]: r["rank"] for r in R.pagerank_converged(edges, 1e-8).state.collect()}
+    got = {r["node_id"]: r["rank"] for r in R.pagerank_converged(edges, 1e-8).collect()}
     want = brute_pagerank(EDGES, 300)
     for v in want:
         assert got[v] == pytest.approx(want[v], rel=1e-6)
