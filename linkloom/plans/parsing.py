@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import distinct_links as _distinct_links
+from linkloom.operators.steps import cut
 from linkloom.plans import inputs
 from linkloom.plans.publish import publishes
 from linkloom.sources.edge_list import classify_lines, line_counts, rejected_lines
@@ -55,7 +56,7 @@ def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per graph: line counts by status, distinct links, self-loops, vertices, max degrees."""
     raw = inputs.lines(spark, base)
     counts = line_counts(raw)
-    e = inputs.all_edges(spark, base).persist()
+    e = cut(inputs.all_edges(spark, base))
     links = e.groupBy("dataset").agg(
         F.count_distinct("src", "dst").alias("distinct_links"),
         F.count_if(F.col("src") == F.col("dst")).alias("self_loops"),
