@@ -1,37 +1,47 @@
-"""Candidate pairs out of hash bands, without pairing up whole bands.
+"""Groups of similar records out of hash bands, without pairing up whole bands.
 
 Records that share a band value are probably similar.  A value shared by
 thousands of records (a text with thousands of edited copies) would give
-millions of pairs, so each record is compared with a few leaders of each of
-its bands instead: the record that meets the most others over all its bands -
-in a family of edited copies the one closest to the original - and up to four
-drawn by hash, which differ from band to band.  A band of up to three records
-is compared in full.  The number of pairs grows with the number of records,
-never with the square of a band.
+millions of pairs, so groups are found in rounds:
+
+1. Each record is compared with a few leaders of each of its bands: the
+   record that meets the most others over all its bands - in a family of
+   edited copies the one closest to the original - and up to four drawn by
+   hash, which differ from band to band.  A band of up to three records is
+   compared in full.
+2. Linked records form groups.  Two records of one group need no comparison
+   any more, which settles nearly all bands.
+3. In a band that still holds several groups, more leaders are drawn and
+   compared with the members of other groups.  A record that has led is done
+   with in its band.  Every round draws ``GROWTH`` times as many, until no
+   band has two records of different groups left that were not compared.
+
+So every two records that share a band end up in one group or are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.components import linked_components
 from linkloom.operators.steps import cut
 
 #: Sets of at most this many keys are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_KEYS = 500_000
 
 
-def leader_pairs(banded: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)``, ``a < b``, of records to compare.
+#: Leaders drawn per unsettled band in the first round after the grouping, and the factor for each later round.
+MORE_LEADERS, GROWTH = 16, 16
+#: Members of one band that meet its leaders in one task.
+BAND_PART = 2_000
 
-    ``banded`` has one row per record: ``node`` (unique, any ordered type)
-    and ``bands`` (array of band hashes).  Bands are matched on a short hash
-    of the node; should two nodes share it, both are compared.
-    """
-    short = F.xxhash64("node")
-    members = banded.select(short.alias("id"), F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = cut(members.join(sizes, "band"))
+
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs ``(id, other)`` of every record and the first leaders of its bands."""
     met = shared.groupBy("id").agg(F.sum("size").alias("met"))
     draws = [F.struct(F.xxhash64(*key).alias("draw"), "id") for key in (("id", "band"), ("band", "id"))]
     leaders = (
@@ -44,20 +54,88 @@ def leader_pairs(banded: DataFrame) -> DataFrame:
             ).alias("leaders")
         )
     )
-    pairs = (
-        shared.join(leaders, "band")
-        .select("id", F.explode("leaders").alias("leader"))
-        .filter("id != leader")
+    return _distinct(shared.join(leaders, "band").select("id", F.explode("leaders").alias("leader")))
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
+    return (
+        pairs.filter("id != leader")
         .select(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("other"))
         .distinct()
     )
-    nodes = banded.select(short.alias("id"), "node")
-    return (
-        pairs.join(nodes.withColumnRenamed("node", "x"), "id")
-        .select(F.col("other").alias("id"), "x")
-        .join(nodes.withColumnRenamed("node", "y"), "id")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(band, id, group, size)`` of the bands whose ``members`` (``band``, ``id``) are in several groups."""
+    group = groups.select(F.xxhash64("node").alias("id"), F.xxhash64("component").alias("group"))
+    grouped = members.select("band", "id").join(group, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    several = (
+        grouped.groupBy("band")
+        .agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+        .filter("low != high")
     )
+    return grouped.join(several.select("band", "size"), "band")
+
+
+def _more_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``(id, other)`` of the members that lead and those of other groups in their band."""
+    parts = F.floor(F.col("size") / BAND_PART)
+    leaders = members.filter("leads").select(
+        "band", F.col("id").alias("leader"), F.col("group").alias("led"), F.explode(F.sequence(F.lit(0), parts)).alias("part")
+    )
+    dealt = members.withColumn("part", F.pmod("id", parts + 1))
+    return _distinct(dealt.join(leaders, ["band", "part"]).filter("group != led").select("id", "leader"))
+
+
+def similar_groups(
+    banded: DataFrame, rows: DataFrame, similar: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """``(node, component)`` of every record similar to another one, directly or through others.
+
+    ``banded`` has one row per record: ``node`` (a unique digest) and
+    ``bands`` (array of band hashes).  ``rows`` has each ``node`` with its
+    ``text``, repeated or not.  ``similar`` gets batches of ``(a, b, text of
+    a, text of b)`` and returns the pairs ``(a, b)`` to link.  Bands are
+    matched on a short hash of the node; should two nodes share it, both are
+    compared.
+    """
+    short = F.xxhash64("node").alias("id")
+    nodes = banded.select(short, "node")
+    members = banded.select(short, F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = cut(members.join(sizes, "band"))
+
+    def named(pairs: DataFrame) -> DataFrame:
+        return cut(
+            pairs.join(nodes.withColumnRenamed("node", "x"), "id")
+            .select(F.col("other").alias("id"), "x")
+            .join(nodes.withColumnRenamed("node", "y"), "id")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        )
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(texts.toDF("a", "text_a"), "a")
+            .join(texts.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b")
+            .mapInArrow(similar, "a binary, b binary")
+            .toDF("src", "dst")
+        )
+
+    pairs = named(_first_pairs(shared))
+    # whatever shares a band is in these pairs, so later rounds need no other texts
+    texts = cut(rows_of_pairs(rows.select("node", "text"), pairs))
+    groups = linked_components(linked(pairs)).toDF("node", "component")
+    leaders = MORE_LEADERS
+    rest = cut(_unsettled(shared.filter("size > 3"), groups))
+    while not rest.isEmpty():
+        rest = rest.withColumn("leads", F.pmod(F.xxhash64("id", "band"), "size") < leaders)
+        found = cut(linked(named(_more_pairs(rest))))
+        if not found.isEmpty():
+            groups = linked_components(found.union(groups)).toDF("node", "component")
+        rest = cut(_unsettled(rest.filter("not leads"), groups))
+        leaders *= GROWTH
+    return groups
 
 
 def rows_of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -31,9 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm.clusters import leader_pairs, rows_of_pairs
+from linkloom.llm.clusters import similar_groups
 from linkloom.llm.tokens import mix, shingles, similarities, terms, text_slices
-from linkloom.operators.components import linked_components
 from linkloom.operators.steps import cut
 from linkloom.sources.tables import read_table
 
@@ -164,15 +163,7 @@ def text_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     idf = document_weights(docs.select("text"))
     texts = docs.select(_fingerprint(), "text")
     banded = cut(texts.mapInArrow(_sketch(idf), "node binary, bands array<long>").dropDuplicates(["node"]))
-    pairs = cut(leader_pairs(banded))
-    involved = rows_of_pairs(texts, pairs)
-    links = (
-        pairs.join(involved.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(involved.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_similar(idf, threshold), "a binary, b binary")
-    )
-    return linked_components(links.toDF("src", "dst")).withColumnRenamed("node_id", "node")
+    return similar_groups(banded, texts, _similar(idf, threshold))
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -1,4 +1,7 @@
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -140,3 +143,30 @@ def test_score_depends_on_the_text_alone(spark):
     together = quality.quality_scores(documents(spark, [doc(i, t) for i, t in enumerate(texts)]).coalesce(1), network)
     alone = [quality.quality_scores(documents(spark, [doc(0, t)]), network).first().score for t in texts]
     assert [r.score for r in together.orderBy("doc_id").collect()] == pytest.approx(alone, abs=1e-6)
+
+
+def groups_of_all_pairs(texts, threshold):
+    """The group of each text when every pair is compared by TF-IDF weighted Jaccard similarity."""
+    seen = Counter(s for text in texts for s in text)
+    weight = {s: 1 + math.log(len(texts) / n) / math.log(len(texts)) for s, n in seen.items()}
+    group = list(range(len(texts)))
+    for i, text in enumerate(texts):
+        for j in range(i):
+            both, all_ = (sum(map(weight.get, part)) for part in (text & texts[j], text | texts[j]))
+            if both >= threshold * all_ and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def test_loose_family_is_grouped_as_by_all_pairs(spark):
+    """Many of these texts share a band without being similar, and no single text is similar to all."""
+    rng = random.Random(4)
+    base = prose(200, 6)
+    rows = [doc(i, edited(base, *rng.sample(range(200), rng.randint(1, 6)))) for i in range(250)]
+    texts = [shingles(r[1]) for r in rows]
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()}
+    certain, possible = groups_of_all_pairs(texts, 0.81), groups_of_all_pairs(texts, 0.79)
+    assert 2 < len(set(certain)) < 200
+    assert all(found[i] == found[g] for i, g in enumerate(certain))
+    assert all(possible[i] == possible[g] for i, g in found.items())
