@@ -73,12 +73,17 @@ def write_shards(shards: DataFrame, path: str, rows_per_file: int = 1_000_000) -
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """The shard and slot of every document of the corpus, in 8 shards of equal length."""
-    rows = read_table(spark, base, "documents").select(
+    """The shard and slot of every document of the corpus, in 8 shards of equal length.
+
+    ``size`` and ``text_crc32`` describe the text as it arrived in its shard.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return sharded(read_table(spark, base, "documents")).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.encode(F.coalesce("text", F.lit("")), "utf-8")).alias("text_crc32"),
-    )
-    return sharded(rows, SHARDS, F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(F.encode(text, "utf-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

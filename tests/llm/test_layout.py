@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from zlib import crc32
 
 from pyspark.sql import functions as F
 
@@ -55,6 +56,17 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.sharded(docs.limit(0)).count() == 0
 
 
+def test_digests_are_of_the_sharded_texts(spark, tmp_path, monkeypatch):
+    rows = [doc(i, prose(5, i)) for i in range(50)] + [doc(50, None), doc(51, "é")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = lambda change: {i: (len(change(t or "").encode()) + 1, crc32(change(t or "").encode())) for i, t, *_ in rows}
+    found = lambda: {r.doc_id: (r.size, r.text_crc32) for r in sharding.document_shards(spark, str(tmp_path)).collect()}
+    assert found() == digests(str)
+    shuffled = sharding.sharded
+    monkeypatch.setattr(sharding, "sharded", lambda *a: shuffled(*a).withColumn("text", F.substring("text", 1, 3)))
+    assert found() == digests(lambda text: text[:3])
+
+
 def test_written_shards_read_back_in_order(spark, tmp_path):
     shards = sharding.sharded(documents(spark, [doc(i, prose(5, i)) for i in range(100)]), 4)
     sharding.write_shards(shards, str(tmp_path / "out"))
