@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from linkloom.llm import decontaminate, line_dedup, near_duplicates, quality
@@ -119,6 +120,32 @@ def test_repeated_lines(spark):
     assert line_dedup.mark_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_with_one_edit_are_repeated(spark):
+    """Made-up notices of 40 to 60 characters, each followed by a copy with one character changed."""
+    rng = random.Random(12)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэюя", "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏"]
+    pairs = [("Copyright 2021 Example Ltd. All rights reserved.", "Copyright 2022 Example Ltd. All rights reserved.")]
+    for i in range(300):
+        line = "".join(rng.choices(alphabets[i % 3], k=rng.randint(40, 60)))
+        at = rng.randrange(len(line))
+        pairs.append((line, f"{line[:at]}7{line[at + 1:]}"))
+    docs = documents(spark, [doc(i, "\n".join(pair)) for i, pair in enumerate(pairs)])
+    marked = {(r.doc_id, r.line_no): r for r in line_dedup.mark_lines(docs).collect()}
+    assert all(marked[i, 0].kept for i in range(len(pairs)))
+    assert not marked[0, 1].kept
+    assert sum(not marked[i, 1].kept for i in range(len(pairs))) >= 0.97 * len(pairs)
+
+
+def test_line_shingles_are_characters():
+    lines = ["Ünï–cödé 😀😀😀😀x", "AbC", "", "abcde", "\U0001f600" * 5]
+    data = "".join(lines).encode()
+    offsets = np.cumsum([0, *(len(line.encode()) for line in lines)])
+    hashes, first = line_dedup.line_shingles(np.frombuffer(data, np.uint8), offsets)
+    assert list(np.diff(first)) == [11, 1, 0, 2, 2]
+    assert hashes[first[4]] == hashes[first[4] + 1] == hashes[9]
+    assert len(set(hashes.tolist())) == 14
+
+
 def test_quality_on_labels_never_learned_from(spark):
     # made-up junk: every word carries symbols
     rows = [doc(i, prose(60, i) if i % 3 else " ".join(w + "##$" for w in prose(60, i).split())) for i in range(600)]
