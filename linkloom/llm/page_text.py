@@ -9,10 +9,12 @@ Text is left out for one of three reasons:
 * the page marks its article (``<article>`` or ``<main>``) and the text is
   outside of it;
 * it belongs to the site's template: a container whose whole subtree (tags,
-  attributes and text, by hash) is found on many pages of the same host.
-  Spark counts the subtree hashes of each host.  Paragraphs, headings and
-  other plain text blocks are never taken for template, so passages that
-  articles share stay.
+  attributes and text, by hash) is found on many pages of the same host or of
+  one section of it, the first directory of the path (often a language).
+  Spark counts the subtree hashes of each host and section.  Pages with equal
+  text count as one, so copies of an article do not make it a template.
+  Paragraphs, headings and other plain text blocks are never taken for
+  template, so passages that articles share stay.
 
 Character references are decoded, white space within a block becomes one
 space, and blocks are joined by line feeds.  A null page is empty; pages with
@@ -30,11 +32,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm.url_rules import url_host
+from linkloom.llm.url_rules import url_host, url_path
 from linkloom.operators.steps import cut
 from linkloom.sources.tables import read_table
 
-#: A subtree is template if it is on this many pages of a host and on this share of them.
+#: A subtree is template if it is on this many different pages of a host or section and on this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.3
 #: Template tables of at most this many subtrees are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_SUBTREES = 1_000_000
@@ -157,39 +159,53 @@ class PageReader:
 
 
 def _subtree_hashes(batches: Batches) -> Batches:
+    """``(host, section, content, subtree)`` for every subtree of a page, and once with a null subtree for the page."""
     for batch in batches:
-        rows, hashes = [], []
-        for i, source in enumerate(batch.column(1)):
-            found = set(PageReader(source.as_py() or "").subtrees)
+        rows, contents, hashes = [], [], []
+        for i, source in enumerate(batch.column(2)):
+            page = PageReader(source.as_py() or "")
+            found = [None, *set(page.subtrees)]
+            content = blake2b(page.text().encode("utf-8", "replace"), digest_size=8).digest()
             rows += [i] * len(found)
+            contents += [int.from_bytes(content, "little", signed=True)] * len(found)
             hashes += found
+        at = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(hashes, pa.int64())], ["host", "subtree"]
+            [batch.column(0).take(at), batch.column(1).take(at), pa.array(contents, pa.int64()), pa.array(hashes, pa.int64())],
+            ["host", "section", "content", "subtree"],
         )
 
 
 def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``(host, subtrees)``: hashes of the subtrees found on many pages of each host.
+    """``(part, subtrees)``: hashes of the subtrees found on many different pages of each host and section.
 
-    A host has at most (subtrees per page) / ``least_share`` of them.
+    A host or section has at most (subtrees per page) / ``least_share`` of them.
     """
-    total = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    return (
-        pages.select("host", "html")
-        .mapInArrow(_subtree_hashes, "host string, subtree long")
-        .groupBy("host", "subtree")
+    counts = cut(
+        pages.select("host", "section", "html")
+        .mapInArrow(_subtree_hashes, "host string, section string, content long, subtree long")
+        .select(F.explode(F.array("host", "section")).alias("part"), "subtree", "content")
+        .filter("part is not null")
+        .distinct()
+        .groupBy("part", "subtree")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= least_pages)
-        .join(total, "host")
+    )
+    total = counts.filter("subtree is null").select("part", F.col("n").alias("pages"))
+    return (
+        counts.filter("subtree is not null")
+        .join(total, "part")
         .filter(F.col("n") >= F.col("pages") * least_share)
-        .groupBy("host")
+        .groupBy("part")
         .agg(F.collect_list("subtree").alias("subtrees"))
     )
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages`` (``page_id``, ``url``, ``html``)."""
-    pages = pages.select("page_id", "url", "html", url_host("url").alias("host"))
+    directory = F.regexp_extract(url_path("url"), "^/+[^/]+/", 0)
+    section = F.when(directory != "", F.concat(url_host("url"), directory))
+    pages = pages.select("page_id", "url", "html", url_host("url").alias("host"), section.alias("section"))
     templates = cut(site_templates(pages))
     if (templates.agg(F.sum(F.size("subtrees"))).first()[0] or 0) <= BROADCAST_SUBTREES:
         templates = F.broadcast(templates)
@@ -197,12 +213,16 @@ def main_texts(pages: DataFrame) -> DataFrame:
     def extract(batches: Batches) -> Batches:
         for batch in batches:
             texts = [
-                PageReader(source.as_py() or "").text(frozenset(template.as_py() or ()))
-                for source, template in zip(batch.column(2), batch.column(3), strict=True)
+                PageReader(source.as_py() or "").text(frozenset((of_host.as_py() or []) + (of_section.as_py() or [])))
+                for source, of_host, of_section in zip(batch.column(2), batch.column(3), batch.column(4), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    rows = pages.join(templates, "host", "left").select("page_id", "url", "html", "subtrees")
+    rows = (
+        pages.join(templates.toDF("host", "of_host"), "host", "left")
+        .join(templates.toDF("section", "of_section"), "section", "left")
+        .select("page_id", "url", "html", "of_host", "of_section")
+    )
     return rows.mapInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
 
 

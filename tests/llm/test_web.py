@@ -59,6 +59,25 @@ def test_site_template_goes_and_shared_passages_stay(spark):
     assert page_text.main_texts(pages.limit(0)).count() == 0
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    story = '<body><div class="page"><div><p>Long story</p><table><tr><td>with a table</td></tr></table></div></div></body>'
+    rows = [(i, f"http://a.example/{i}", story) for i in range(8)]
+    rows += [(i, f"http://a.example/{i}", f"<div><p>Other {i}</p></div>") for i in range(8, 12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.main_texts(pages).collect()}
+    assert texts == {i: "Long story\nwith a table" if i < 8 else f"Other {i}" for i in range(12)}
+
+
+def test_template_of_one_section_of_a_large_site(spark):
+    notice = '<div class="x"><p>Prix en euros</p></div>'
+    rows = [(i, f"http://a.example/fr/{i}?x=/en/", f"{notice}<p>Page {i}</p>") for i in range(6)]
+    rows += [(i, f"http://a.example/en/{i}", f"<p>Page {i}</p>") for i in range(6, 60)]
+    rows += [(60, "http://a.example/en/60", f"{notice}<p>Page 60</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.main_texts(pages).collect()}
+    assert texts == {**{i: f"Page {i}" for i in range(60)}, 60: "Prix en euros\nPage 60"}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 10))
