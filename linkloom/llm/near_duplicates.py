@@ -5,8 +5,9 @@ its count in the text times an inverse document frequency between 1 (in every
 document) and 2 (as rare as can be), so shared boilerplate counts less than
 the text around it.
 
-1. Document frequencies are counted over the whole corpus in ``2**18`` hashed
-   slots, a table of fixed size however large the corpus is.
+1. Document frequencies are counted for every shingle.  Shingles are dealt to
+   tasks by hash, and each text gets back the frequencies of those of its
+   shingles that occur in several rows; all others occur in one.
 2. Improved consistent weighted sampling (Ioffe, 2010) draws ``SAMPLES``
    samples per document; two documents agree on a sample with a probability
    equal to their weighted Jaccard similarity.  Its gamma variables come from
@@ -32,14 +33,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.clusters import similar_groups
-from linkloom.llm.tokens import mix, shingles, similarities, terms, text_slices
+from linkloom.llm.tokens import SLICE_BYTES, mix, shingles, similarities, terms, text_slices
 from linkloom.operators.steps import cut
 from linkloom.sources.tables import read_table
 
 THRESHOLD = 0.8
 BANDS, ROWS = 12, 5
 SAMPLES = BANDS * ROWS
-SLOT_BITS = 18
+#: Bytes of text whose shingles are counted in one part.
+PART_BYTES = 16 << 20
 #: Terms handled at once, so that the arrays of one sample stay in the cache.
 _BLOCK = 1 << 14
 
@@ -52,34 +54,85 @@ _SEEDS = _RNG.integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 Batches = Iterator[pa.RecordBatch]
 
 
-def _slot(term: np.ndarray) -> np.ndarray:
-    return (term >> np.uint64(44 - SLOT_BITS)).astype(np.int64)
+def _dealt(parts: int) -> Callable[[Batches], Batches]:
+    """``(part, ids, terms)``: the shingles of many texts that fall into one part, with the ``id`` of each one's text."""
 
-
-def document_weights(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every hashed slot, from 1 to 2, over all rows of ``texts``."""
-
-    def count(batches: Batches) -> Batches:
-        seen = np.zeros(1 << SLOT_BITS, np.int64)
-        rows = 0
+    def run(batches: Batches) -> Batches:
         for batch in batches:
-            rows += batch.num_rows
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            ids = batch.column(0).to_numpy()
+            for lo, hi, data, offsets in text_slices(batch.column(1)):
                 term, _, first = terms(*shingles(data, offsets))
-                text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                key = (text << SLOT_BITS) | _slot(term)  # ascending, as terms are
-                seen += np.bincount(key[np.flatnonzero(np.diff(key, prepend=-1))] & ((1 << SLOT_BITS) - 1), minlength=1 << SLOT_BITS)
-        slot = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(slot, -1)), pa.array(np.append(seen[slot], rows))], ["slot", "n"]
-        )
-
-    counted = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    slot, n = (counted.column(c).to_numpy() for c in ("slot", "n"))
-    rows = max(2, int(n[slot < 0].sum()))
-    seen = np.ones(1 << SLOT_BITS)
-    seen[slot[slot >= 0]] = n[slot >= 0]
-    return (1 + np.log(rows / np.minimum(seen, rows)) / np.log(rows)).astype(np.float32)
+                part = (term % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                term, text = term[order], np.repeat(ids[lo:hi], np.diff(first))[order]
+                ends = np.cumsum(np.bincount(part, minlength=parts))
+                filled = np.flatnonzero(np.diff(ends, prepend=0))
+                spans = [slice(ends[p - 1] if p else 0, ends[p]) for p in filled]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(filled),
+                        pa.array([text[span].tobytes() for span in spans], pa.binary()),
+                        pa.array([term[span].tobytes() for span in spans], pa.binary()),
+                    ],
+                    ["part", "ids", "terms"],
+                )
+
+    return run
+
+
+def _count_part(dealt: pa.Table) -> pa.Table:
+    """``(id, terms, seen)``: for each text its shingles of this part that are in several rows, and in how many."""
+    text = np.frombuffer(b"".join(dealt.column("ids").to_pylist()), np.int64)
+    term = np.frombuffer(b"".join(dealt.column("terms").to_pylist()), np.int64)
+    order = np.lexsort((text, term))
+    text, term = text[order], term[order]
+    new = np.append(True, term[1:] != term[:-1])
+    n = np.diff(np.append(np.flatnonzero(new), len(term)))
+    seen = np.repeat(n, n)
+    keep = np.flatnonzero((seen > 1) & (new | np.append(True, text[1:] != text[:-1])))
+    keep = keep[np.argsort(text[keep], kind="stable")]
+    text = text[keep]
+    starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, np.int64)
+    offsets = pa.array(np.append(starts, len(text)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values[keep])) for values in (term, seen)]
+    return pa.Table.from_arrays([pa.array(text[starts]), *lists], ["id", "terms", "seen"])
+
+
+def counted_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``(node, text)`` for every row of ``docs``, and the number of rows.
+
+    ``text`` holds the ``text`` itself, those of its shingles (``terms``) that
+    are in several rows, and in how many rows each is (``seen``).
+    """
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    parts = 1 + (size["bytes"] or 0) // PART_BYTES
+    texts = docs.select(_fingerprint(), "text").withColumn("id", F.xxhash64("node"))
+    counted = (
+        texts.select("id", "text")
+        .mapInArrow(_dealt(parts), "part long, ids binary, terms binary")
+        .groupBy("part")
+        .applyInArrow(_count_part, "id long, terms array<long>, seen array<long>")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("terms", "seen")).alias("found"))
+        .select("id", F.flatten("found.terms").alias("terms"), F.flatten("found.seen").alias("seen"))
+    )
+    return texts.join(cut(counted), "id", "left").select("node", F.struct("text", "terms", "seen").alias("text")), size["rows"]
+
+
+def _weighted(column: pa.StructArray, rows: int, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, tuple]]:
+    """First row, row after the last, and ``(terms, weights, offsets)`` of runs of texts as ``counted_texts`` gives them."""
+    text, known, seen = column.flatten()
+    rows = max(2, rows)
+    for lo, hi, data, offsets in text_slices(text, limit):
+        term, count, first = terms(*shingles(data, offsets))
+        frequency = np.ones(len(term))
+        common, at = np.unique(known.slice(lo, hi - lo).flatten().to_numpy(), return_index=True)
+        if len(common):
+            place = np.minimum(np.searchsorted(common, term.view(np.int64)), len(common) - 1)
+            found = common[place] == term.view(np.int64)
+            frequency[found] = seen.slice(lo, hi - lo).flatten().to_numpy()[at][place[found]]
+        idf = 1 + np.log(rows / frequency) / np.log(rows)
+        yield lo, hi, (term, (count * idf).astype(np.float32), first)
 
 
 def weighted_samples(term: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -117,15 +170,14 @@ def _bands(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _sketch(idf: np.ndarray) -> Callable[[Batches], Batches]:
+def _sketch(rows: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(1)):
-                term, count, first = terms(*shingles(data, offsets))
+            for lo, hi, (term, weight, first) in _weighted(batch.column(1), rows):
                 full = np.flatnonzero(np.diff(first))
                 if not len(full):
                     continue
-                bands = _bands(weighted_samples(term, count * idf[_slot(term)], first)[full])
+                bands = _bands(weighted_samples(term, weight, first)[full])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(lo, hi - lo).take(pa.array(full)),
@@ -137,18 +189,14 @@ def _sketch(idf: np.ndarray) -> Callable[[Batches], Batches]:
     return run
 
 
-def _similar(idf: np.ndarray, threshold: float) -> Callable[[Batches], Batches]:
+def _similar(rows: int, threshold: float) -> Callable[[Batches], Batches]:
     """Keep the pairs ``(a, b, text of a, text of b)`` that are similar enough."""
 
-    def weighted(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        term, count, first = terms(*shingles(data, offsets))
-        return term, count * idf[_slot(term)], first
-
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(2)):
-                other = next(text_slices(batch.column(3).slice(lo, hi - lo), sys.maxsize))
-                near = similarities(weighted(data, offsets), weighted(*other[2:])) >= threshold
+            for lo, hi, left in _weighted(batch.column(2), rows):
+                _, _, right = next(_weighted(batch.column(3).slice(lo, hi - lo), rows, sys.maxsize))
+                near = similarities(left, right) >= threshold
                 yield batch.select([0, 1]).slice(lo, hi - lo).filter(pa.array(near))
 
     return run
@@ -160,10 +208,9 @@ def _fingerprint(text: str = "text"):
 
 def text_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(node, component)`` for every text with a near-duplicate: MD5 digests of the text and of its group."""
-    idf = document_weights(docs.select("text"))
-    texts = docs.select(_fingerprint(), "text")
-    banded = cut(texts.mapInArrow(_sketch(idf), "node binary, bands array<long>").dropDuplicates(["node"]))
-    return similar_groups(banded, texts, _similar(idf, threshold))
+    texts, rows = counted_texts(docs)
+    banded = cut(texts.mapInArrow(_sketch(rows), "node binary, bands array<long>").dropDuplicates(["node"]))
+    return similar_groups(banded, texts, _similar(rows, threshold))
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

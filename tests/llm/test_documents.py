@@ -91,6 +91,17 @@ def test_family_of_edited_copies_stays_together(spark):
     assert all(r.kept for r in groups if r.doc_id >= 1000)
 
 
+def test_rare_shingles_keep_their_weight_in_a_large_corpus(spark):
+    """Two texts of a common template and 21 own words each are 0.796 similar, however many other shingles there are."""
+    rng = np.random.default_rng(5)
+    words = lambda n: " ".join(map(str, rng.integers(10**8, 10**9, n)))
+    template = words(304)
+    rows = [doc(i, f"{template} {words(21)}") for i in range(2)]
+    rows += [doc(i, (template + " " if i % 2 else "") + words(1000)) for i in range(2, 2002)]
+    groups = near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()
+    assert len(groups) == len(rows) and all(r.kept for r in groups)
+
+
 def test_repeated_lines(spark):
     a, b, c = prose(30, 1), prose(25, 2), prose(40, 3)
     rows = [
