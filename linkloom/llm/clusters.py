@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import linked_components
@@ -87,50 +87,66 @@ def _more_pairs(members: DataFrame) -> DataFrame:
     return _distinct(dealt.join(leaders, ["band", "part"]).filter("group != led").select("id", "leader"))
 
 
+def _may_be_similar(x: str, y: str, words: int, threshold: float) -> Column:
+    """False only if two records (structs with ``weight`` and ``bits``) are certainly less similar than ``threshold``.
+
+    Every term in which two sets differ weighs 1 at least and changes one bit
+    at most, and a Jaccard similarity bounds the weight of the differing terms.
+    """
+    differing = sum(F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(words))
+    share = (1 - threshold) / (1 + threshold)
+    return differing <= (F.col(f"{x}.weight") + F.col(f"{y}.weight")) * share * (1 + 1e-5) + 1e-3
+
+
 def similar_groups(
-    banded: DataFrame, rows: DataFrame, similar: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    banded: DataFrame,
+    rows: DataFrame,
+    similar: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    bits: int,
+    threshold: float,
 ) -> DataFrame:
     """``(node, component)`` of every record similar to another one, directly or through others.
 
-    ``banded`` has one row per record: ``node`` (a unique digest) and
-    ``bands`` (array of band hashes).  ``rows`` has each ``node`` with its
-    ``text``, repeated or not.  ``similar`` gets batches of ``(a, b, text of
-    a, text of b)`` and returns the pairs ``(a, b)`` to link.  Bands are
-    matched on a short hash of the node; should two nodes share it, both are
-    compared.
+    ``banded`` has one row per record: ``node`` (a unique digest), ``bands``
+    (array of band hashes), ``weight`` (of all its terms, 1 at least for each)
+    and ``bits`` (its parity sketch of that many bits, see ``tokens``).
+    ``rows`` has each ``node`` with its ``text``, repeated or not.  ``similar``
+    gets batches of ``(a, b, text of a, text of b)`` and returns the pairs
+    ``(a, b)`` to link.  Texts are sent for pairs only whose sketches allow
+    ``threshold``.  Bands are matched on a short hash of the node; should two
+    nodes share it, both are compared.
     """
     short = F.xxhash64("node").alias("id")
-    nodes = banded.select(short, "node")
+    nodes = banded.select(short, F.struct("node", "weight", "bits").alias("x"))
     members = banded.select(short, F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     shared = cut(members.join(sizes, "band"))
 
-    def named(pairs: DataFrame) -> DataFrame:
-        return cut(
-            pairs.join(nodes.withColumnRenamed("node", "x"), "id")
+    def linked(pairs: DataFrame) -> DataFrame:
+        named = cut(
+            pairs.join(nodes, "id")
             .select(F.col("other").alias("id"), "x")
-            .join(nodes.withColumnRenamed("node", "y"), "id")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+            .join(nodes.withColumnRenamed("x", "y"), "id")
+            .filter(_may_be_similar("x", "y", bits // 64, threshold))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         )
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(texts.toDF("a", "text_a"), "a")
+        if named.isEmpty():
+            return named.toDF("src", "dst")
+        texts = cut(rows_of_pairs(rows.select("node", "text"), named))
+        return cut(
+            named.join(texts.toDF("a", "text_a"), "a")
             .join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b")
             .mapInArrow(similar, "a binary, b binary")
             .toDF("src", "dst")
         )
 
-    pairs = named(_first_pairs(shared))
-    # whatever shares a band is in these pairs, so later rounds need no other texts
-    texts = cut(rows_of_pairs(rows.select("node", "text"), pairs))
-    groups = linked_components(linked(pairs)).toDF("node", "component")
+    groups = linked_components(linked(_first_pairs(shared))).toDF("node", "component")
     leaders = MORE_LEADERS
     rest = cut(_unsettled(shared.filter("size > 3"), groups))
     while not rest.isEmpty():
         rest = rest.withColumn("leads", F.pmod(F.xxhash64("id", "band"), "size") < leaders)
-        found = cut(linked(named(_more_pairs(rest))))
+        found = linked(_more_pairs(rest))
         if not found.isEmpty():
             groups = linked_components(found.union(groups)).toDF("node", "component")
         rest = cut(_unsettled(rest.filter("not leads"), groups))

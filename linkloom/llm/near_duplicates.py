@@ -2,12 +2,12 @@
 
 Every document is a weighted set of five-word shingles.  A shingle's weight is
 its count in the text times an inverse document frequency between 1 (in every
-document) and 2 (as rare as can be), so shared boilerplate counts less than
-the text around it.
+document) and 2 (in one of ``RARE`` documents or fewer), so shared boilerplate
+counts less than the text around it, alike in corpora of every size.
 
-1. Document frequencies are counted for every shingle.  Shingles are dealt to
-   tasks by hash, and each text gets back the frequencies of those of its
-   shingles that occur in several rows; all others occur in one.
+1. Document frequencies are counted exactly for every shingle whose weight
+   depends on them.  Their number is bounded by the length of an average
+   document, so they are sent to every task.
 2. Improved consistent weighted sampling (Ioffe, 2010) draws ``SAMPLES``
    samples per document; two documents agree on a sample with a probability
    equal to their weighted Jaccard similarity.  Its gamma variables come from
@@ -29,19 +29,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.clusters import similar_groups
-from linkloom.llm.tokens import SLICE_BYTES, mix, shingles, similarities, terms, text_slices
+from linkloom.llm.tokens import SLICE_BYTES, mix, parities, shingles, similarities, terms, text_slices
 from linkloom.operators.steps import cut
 from linkloom.sources.tables import read_table
 
 THRESHOLD = 0.8
 BANDS, ROWS = 12, 5
 SAMPLES = BANDS * ROWS
-#: Bytes of text whose shingles are counted in one part.
-PART_BYTES = 16 << 20
+#: A shingle in one of so many rows or fewer has the full weight.
+RARE = 1000
+#: Shingles summarised at once, and summaries merged at once.
+RUN_TERMS, MERGED_RUNS = 4 << 20, 8
+#: Length of the sketches by which most unlike pairs are told apart before their texts are compared.
+BITS = 512
+_SUMMARY = pa.schema([("terms", pa.binary()), ("counts", pa.binary())])
 #: Terms handled at once, so that the arrays of one sample stay in the cache.
 _BLOCK = 1 << 14
 
@@ -54,85 +60,125 @@ _SEEDS = _RNG.integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 Batches = Iterator[pa.RecordBatch]
 
 
-def _dealt(parts: int) -> Callable[[Batches], Batches]:
-    """``(part, ids, terms)``: the shingles of many texts that fall into one part, with the ``id`` of each one's text."""
+class Frequencies:
+    """In how many rows each common shingle is: ``terms`` in ascending order, ``seen`` for each, and the number of all rows."""
+
+    def __init__(self, terms: np.ndarray, seen: np.ndarray, rows: int):
+        self.terms, self.seen, self.rows = terms, seen, rows
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[self._slot(terms)] = True
+
+    @staticmethod
+    def _slot(terms: np.ndarray) -> np.ndarray:
+        return (terms & np.uint64((1 << 22) - 1)).astype(np.int64)
+
+    def find(self, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``term`` are among the common shingles, and their places there."""
+        at = np.flatnonzero(self.maybe[self._slot(term)])
+        place = np.searchsorted(self.terms, term[at])
+        found = self.terms[np.minimum(place, len(self.terms) - 1)] == term[at] if len(at) else at
+        return (at[found], place[found]) if len(at) else (at, at)
+
+    def idf(self, term: np.ndarray) -> np.ndarray:
+        """Weight of each shingle: 1 if it is in every row, 2 if in one of ``RARE`` rows or fewer."""
+        out = np.full(len(term), 2.0)
+        at, place = self.find(term)
+        out[at] = 1 + np.minimum(1, np.log(self.rows / self.seen[place]) / np.log(max(2, min(self.rows, RARE))))
+        return out
+
+
+def _most_frequent(terms: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct terms with their summed counts; if there are more than ``most``, all counts are lowered until they fit.
+
+    However often counts are summed and lowered on the way, a term that
+    occurs more often than all occurrences divided by ``most`` is left.
+    """
+    order = np.argsort(terms, kind="stable")
+    terms, counts = terms[order], counts[order]
+    new = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])) if len(terms) else np.zeros(0, np.int64)
+    terms, counts = terms[new], np.add.reduceat(counts, new) if len(new) else counts
+    if len(terms) > most:
+        counts = counts - np.partition(counts, -most - 1)[-most - 1]
+        terms, counts = terms[counts > 0], counts[counts > 0]
+    return terms, counts
+
+
+def _summary(terms: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"terms": [terms.tobytes()], "counts": [counts.tobytes()]}, _SUMMARY)
+
+
+def _summarised(most: int) -> Callable[[Batches], Batches]:
+    """The most frequent shingles of every run of texts, in how many of them each is."""
 
     def run(batches: Batches) -> Batches:
+        waiting, size = [np.zeros(0, np.uint64)], 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for lo, hi, data, offsets in text_slices(batch.column(1)):
-                term, _, first = terms(*shingles(data, offsets))
-                part = (term % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                term, text = term[order], np.repeat(ids[lo:hi], np.diff(first))[order]
-                ends = np.cumsum(np.bincount(part, minlength=parts))
-                filled = np.flatnonzero(np.diff(ends, prepend=0))
-                spans = [slice(ends[p - 1] if p else 0, ends[p]) for p in filled]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(filled),
-                        pa.array([text[span].tobytes() for span in spans], pa.binary()),
-                        pa.array([term[span].tobytes() for span in spans], pa.binary()),
-                    ],
-                    ["part", "ids", "terms"],
-                )
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                waiting.append(terms(*shingles(data, offsets))[0])
+                size += len(waiting[-1])
+                if size >= RUN_TERMS:
+                    found = np.concatenate(waiting)
+                    yield _summary(*_most_frequent(found, np.ones(len(found), np.int64), most))
+                    waiting, size = [], 0
+        if size:
+            found = np.concatenate(waiting)
+            yield _summary(*_most_frequent(found, np.ones(len(found), np.int64), most))
 
     return run
 
 
-def _count_part(dealt: pa.Table) -> pa.Table:
-    """``(id, terms, seen)``: for each text its shingles of this part that are in several rows, and in how many."""
-    text = np.frombuffer(b"".join(dealt.column("ids").to_pylist()), np.int64)
-    term = np.frombuffer(b"".join(dealt.column("terms").to_pylist()), np.int64)
-    order = np.lexsort((text, term))
-    text, term = text[order], term[order]
-    new = np.append(True, term[1:] != term[:-1])
-    n = np.diff(np.append(np.flatnonzero(new), len(term)))
-    seen = np.repeat(n, n)
-    keep = np.flatnonzero((seen > 1) & (new | np.append(True, text[1:] != text[:-1])))
-    keep = keep[np.argsort(text[keep], kind="stable")]
-    text = text[keep]
-    starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, np.int64)
-    offsets = pa.array(np.append(starts, len(text)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(values[keep])) for values in (term, seen)]
-    return pa.Table.from_arrays([pa.array(text[starts]), *lists], ["id", "terms", "seen"])
-
-
-def counted_texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``(node, text)`` for every row of ``docs``, and the number of rows.
-
-    ``text`` holds the ``text`` itself, those of its shingles (``terms``) that
-    are in several rows, and in how many rows each is (``seen``).
-    """
-    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
-    parts = 1 + (size["bytes"] or 0) // PART_BYTES
-    texts = docs.select(_fingerprint(), "text").withColumn("id", F.xxhash64("node"))
-    counted = (
-        texts.select("id", "text")
-        .mapInArrow(_dealt(parts), "part long, ids binary, terms binary")
-        .groupBy("part")
-        .applyInArrow(_count_part, "id long, terms array<long>, seen array<long>")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("terms", "seen")).alias("found"))
-        .select("id", F.flatten("found.terms").alias("terms"), F.flatten("found.seen").alias("seen"))
-    )
-    return texts.join(cut(counted), "id", "left").select("node", F.struct("text", "terms", "seen").alias("text")), size["rows"]
+def _merged(most: int) -> Callable[[pa.Table], pa.Table]:
+    def run(summaries: pa.Table) -> pa.Table:
+        found, counts = (np.frombuffer(b"".join(summaries.column(c).to_pylist()), t) for c, t in (("terms", np.uint64), ("counts", np.int64)))
+        return pa.Table.from_batches([_summary(*_most_frequent(found, counts, most))])
+
+    return run
+
 
+def _counted(common: Frequencies) -> Callable[[Batches], Batches]:
+    """``(place, seen)``: in how many texts of a task each of the common shingles is."""
 
-def _weighted(column: pa.StructArray, rows: int, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, tuple]]:
-    """First row, row after the last, and ``(terms, weights, offsets)`` of runs of texts as ``counted_texts`` gives them."""
-    text, known, seen = column.flatten()
-    rows = max(2, rows)
-    for lo, hi, data, offsets in text_slices(text, limit):
+    def run(batches: Batches) -> Batches:
+        seen = np.zeros(len(common.terms), np.int64)
+        for batch in batches:
+            slices = text_slices(batch.column(0))
+            found = [common.find(terms(*shingles(data, offsets))[0])[1] for _, _, data, offsets in slices]
+            seen += np.bincount(np.concatenate([*found, np.zeros(0, np.int64)]), minlength=len(seen))
+        place = np.flatnonzero(seen)
+        for lo in range(0, len(place), 1 << 16):
+            part = place[lo : lo + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part])], ["place", "seen"])
+
+    return run
+
+
+def shingle_frequencies(docs: DataFrame) -> Frequencies:
+    """Exact document frequencies of all shingles that are in more than one of ``RARE`` rows of ``docs`` (``text``).
+
+    Two passes and no shuffle of all shingles: summaries of runs of texts are
+    merged into a list that holds every such shingle, then these are counted.
+    The list has at most ``RARE`` times the shingles of an average row.
+    """
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    rows = max(1, size["rows"])
+    # a word takes two bytes with the space after it
+    most = RARE * (1 + ((size["bytes"] or 0) + rows) // (2 * rows))
+    texts = docs.select("text")
+    summaries = cut(texts.mapInArrow(_summarised(most), "terms binary, counts binary"))
+    while (left := summaries.count()) > 1:
+        group = F.pmod(F.xxhash64("terms"), F.lit(-(-left // MERGED_RUNS)))
+        summaries = cut(summaries.groupBy(group.alias("group")).applyInArrow(_merged(most), "terms binary, counts binary"))
+    found = np.frombuffer(b"".join(bytes(r.terms) for r in summaries.collect()), np.uint64)
+    counted = texts.mapInArrow(_counted(Frequencies(found, found, rows)), "place long, seen long")
+    table = counted.groupBy("place").agg(F.sum("seen").alias("seen")).filter(F.col("seen") * RARE >= rows).orderBy("place").toArrow()
+    return Frequencies(found[table.column("place").to_numpy()], table.column("seen").to_numpy(), rows)
+
+
+def _weighted(column: pa.Array, frequencies: Frequencies, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, tuple]]:
+    """First row, row after the last, and ``(terms, weights, offsets)`` of runs of texts."""
+    for lo, hi, data, offsets in text_slices(column, limit):
         term, count, first = terms(*shingles(data, offsets))
-        frequency = np.ones(len(term))
-        common, at = np.unique(known.slice(lo, hi - lo).flatten().to_numpy(), return_index=True)
-        if len(common):
-            place = np.minimum(np.searchsorted(common, term.view(np.int64)), len(common) - 1)
-            found = common[place] == term.view(np.int64)
-            frequency[found] = seen.slice(lo, hi - lo).flatten().to_numpy()[at][place[found]]
-        idf = 1 + np.log(rows / frequency) / np.log(rows)
-        yield lo, hi, (term, (count * idf).astype(np.float32), first)
+        yield lo, hi, (term, (count * frequencies.idf(term)).astype(np.float32), first)
 
 
 def weighted_samples(term: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -170,32 +216,35 @@ def _bands(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _sketch(rows: int) -> Callable[[Batches], Batches]:
+def _sketch(frequencies: Broadcast) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for lo, hi, (term, weight, first) in _weighted(batch.column(1), rows):
+            for lo, hi, (term, weight, first) in _weighted(batch.column(1), frequencies.value):
                 full = np.flatnonzero(np.diff(first))
                 if not len(full):
                     continue
+                total = np.add.reduceat(weight, first[full], dtype=np.float64)
+                bits = parities(term, first, BITS)[full]
                 bands = _bands(weighted_samples(term, weight, first)[full])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(lo, hi - lo).take(pa.array(full)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel())),
+                        pa.array(total),
+                        *(pa.array(list(rows), pa.list_(pa.int64())) for rows in (bands, bits)),
                     ],
-                    ["node", "bands"],
+                    ["node", "weight", "bands", "bits"],
                 )
 
     return run
 
 
-def _similar(rows: int, threshold: float) -> Callable[[Batches], Batches]:
+def _similar(frequencies: Broadcast, threshold: float) -> Callable[[Batches], Batches]:
     """Keep the pairs ``(a, b, text of a, text of b)`` that are similar enough."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for lo, hi, left in _weighted(batch.column(2), rows):
-                _, _, right = next(_weighted(batch.column(3).slice(lo, hi - lo), rows, sys.maxsize))
+            for lo, hi, left in _weighted(batch.column(2), frequencies.value):
+                _, _, right = next(_weighted(batch.column(3).slice(lo, hi - lo), frequencies.value, sys.maxsize))
                 near = similarities(left, right) >= threshold
                 yield batch.select([0, 1]).slice(lo, hi - lo).filter(pa.array(near))
 
@@ -208,9 +257,11 @@ def _fingerprint(text: str = "text"):
 
 def text_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(node, component)`` for every text with a near-duplicate: MD5 digests of the text and of its group."""
-    texts, rows = counted_texts(docs)
-    banded = cut(texts.mapInArrow(_sketch(rows), "node binary, bands array<long>").dropDuplicates(["node"]))
-    return similar_groups(banded, texts, _similar(rows, threshold))
+    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
+    texts = docs.select(_fingerprint(), "text")
+    sketched = texts.mapInArrow(_sketch(frequencies), "node binary, weight double, bands array<long>, bits array<long>")
+    banded = cut(sketched.dropDuplicates(["node"]))
+    return similar_groups(banded, texts, _similar(frequencies, threshold), BITS, threshold)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
