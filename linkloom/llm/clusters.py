@@ -2,29 +2,31 @@
 
 Records that share a band value are probably similar.  A value shared by
 thousands of records (a text with thousands of edited copies) would give
-millions of pairs, so groups are found in rounds:
-
-1. Each record is compared with a few leaders of each of its bands: the
-   record that meets the most others over all its bands - in a family of
-   edited copies the one closest to the original - and up to four drawn by
-   hash, which differ from band to band.  A band of up to three records is
-   compared in full.
+millions of pairs, so groups are found in rounds.  Each record carries a
+small parity sketch (see ``tokens``), which rules out most unlike pairs and
+ranks the others without their texts:
+
+1. Each record is compared with the ``NEAREST`` records of its band whose
+   sketches are closest to its own, and with the one most others could match.
+   Bands of more than ``PART`` members are cut into parts that share a few
+   leaders.
 2. Linked records form groups.  Two records of one group need no comparison
    any more, which settles nearly all bands.
-3. In a band that still holds several groups, more leaders are drawn and
-   compared with the members of other groups.  A record that has led is done
-   with in its band.  Every round draws ``GROWTH`` times as many, until no
-   band has two records of different groups left that were not compared.
+3. Where a record could match more than it was compared with, it meets the
+   next ones, as far as they are in other groups.  Every round takes
+   ``GROWTH`` times as many, until no record has possible matches left.
 
-So every two records that share a band end up in one group or are compared.
+So every two records that share a band end up in one group, are compared, or
+are certainly less similar than the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import linked_components
@@ -32,106 +34,150 @@ from linkloom.operators.steps import cut
 
 #: Sets of at most this many keys are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_KEYS = 500_000
+#: Partners of each record and band in the first round, and the factor for each later round.
+NEAREST, GROWTH = 4, 16
+#: Members of a band compared with each other at once, and leaders of a larger band that all its parts share.
+PART, LEADERS = 1_000, 16
+#: Members handed to Python at once.
+BUCKET = 100_000
+#: Sketches compared at once.
+_CELLS = 1 << 20
 
+_FOUND = "id long, other long, band long, more boolean"
 
-#: Leaders drawn per unsettled band in the first round after the grouping, and the factor for each later round.
-MORE_LEADERS, GROWTH = 16, 16
-#: Members of one band that meet its leaders in one task.
-BAND_PART = 2_000
-
-
-def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Distinct pairs ``(id, other)`` of every record and the first leaders of its bands."""
-    met = shared.groupBy("id").agg(F.sum("size").alias("met"))
-    draws = [F.struct(F.xxhash64(*key).alias("draw"), "id") for key in (("id", "band"), ("band", "id"))]
-    leaders = (
-        shared.join(met, "id")
-        .groupBy("band")
-        .agg(
-            F.array(
-                F.max(F.struct("met", "id"))["id"],
-                *(pick(draw)["id"] for draw in draws for pick in (F.min, F.max)),
-            ).alias("leaders")
-        )
-    )
-    return _distinct(shared.join(leaders, "band").select("id", F.explode("leaders").alias("leader")))
-
-
-def _distinct(pairs: DataFrame) -> DataFrame:
-    return (
-        pairs.filter("id != leader")
-        .select(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("other"))
-        .distinct()
-    )
 
+def _small(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(band, id, group, size)`` of the bands whose ``members`` (``band``, ``id``) are in several groups."""
-    group = groups.select(F.xxhash64("node").alias("id"), F.xxhash64("component").alias("group"))
-    grouped = members.select("band", "id").join(group, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    several = (
-        grouped.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-        .filter("low != high")
-    )
-    return grouped.join(several.select("band", "size"), "band")
 
+def _nearest(most: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """For each record that ``seeks``, the ``most`` closest of its piece that it could match, and whether there are more.
 
-def _more_pairs(members: DataFrame) -> DataFrame:
-    """Distinct pairs ``(id, other)`` of the members that lead and those of other groups in their band."""
-    parts = F.floor(F.col("size") / BAND_PART)
-    leaders = members.filter("leads").select(
-        "band", F.col("id").alias("leader"), F.col("group").alias("led"), F.explode(F.sequence(F.lit(0), parts)).alias("part")
+    Every term in which two sets differ weighs at least as much as the bits it
+    changes, and a Jaccard similarity bounds the weight of the differing terms.
+    """
+    share = (1 - threshold) / (1 + threshold) * (1 + 1e-5)
+
+    def run(members: pa.Table) -> pa.Table:
+        piece = members.column("piece").to_numpy()
+        order = np.argsort(piece, kind="stable")
+        piece = piece[order]
+        first = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+        number = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(piece))))
+        shared = np.bincount(number)[number] > 1
+        order, number = order[shared], number[shared]
+        ids, group, band, weight = (members.column(c).to_numpy()[order] for c in ("id", "group", "band", "weight"))
+        bits = members.column("bits").combine_chunks().flatten().to_numpy().reshape(len(members), -1)[order].view(np.uint64)
+        sides = [np.flatnonzero(members.column(c).to_numpy()[order]) for c in ("seeks", "sought")]
+        counts = np.stack([np.bincount(number[side], minlength=len(first)) for side in sides])
+        starts = np.cumsum(counts, axis=1) - counts
+        found = []
+        for seeking, offered in np.unique(counts[:, counts.all(axis=0)], axis=1).T:
+            alike = np.flatnonzero((counts[0] == seeking) & (counts[1] == offered))
+            step = max(1, _CELLS // (seeking * offered))
+            for lo in range(0, len(alike), step):
+                x, y = (
+                    side[start[alike[lo : lo + step], None] + np.arange(n)]
+                    for side, start, n in zip(sides, starts, (seeking, offered), strict=True)
+                )
+                x, y = x[:, :, None], y[:, None, :]
+                differing = np.zeros((len(x), seeking, offered), np.int32)
+                for word in bits.T:
+                    differing += np.bitwise_count(word[x] ^ word[y])
+                possible = (differing <= (weight[x] + weight[y]) * share + 1e-3) & (group[x] != group[y])
+                more = possible.sum(axis=2) > most
+                if offered > most:
+                    central = possible.sum(axis=1).argmax(axis=1)
+                    rank = np.where(possible, differing + 1, np.iinfo(np.int32).max)
+                    at = np.arange(len(x))
+                    rank[at, :, central] = np.where(possible[at, :, central], 0, np.iinfo(np.int32).max)
+                    chosen = np.zeros_like(possible)
+                    np.put_along_axis(chosen, np.argpartition(rank, most - 1, axis=2)[:, :, :most], True, axis=2)
+                    possible &= chosen
+                i, j, k = np.nonzero(possible)
+                left, right = x[i, j, 0], y[i, 0, k]
+                found.append((np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right]), band[left], more[i, j]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, t) for t in (int, int, int, bool)]
+        return pa.Table.from_arrays([pa.array(c) for c in columns], ["id", "other", "band", "more"])
+
+    return run
+
+
+def _found(dealt: DataFrame, most: int, threshold: float) -> DataFrame:
+    """Pairs to compare among members of the same ``piece``: see ``_FOUND``."""
+    buckets = 1 + dealt.count() // BUCKET
+    columns = ["piece", "band", "id", "group", "seeks", "sought", F.col("weight").cast("double").alias("weight"), "bits"]
+    dealt = dealt.select(F.pmod("piece", F.lit(buckets)).alias("bucket"), *columns)
+    return cut(dealt.groupBy("bucket").applyInArrow(_nearest(most, threshold), _FOUND))
+
+
+def _first_pieces(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Every band as one piece, those of ``large`` (``band``, ``size``) in parts that share their leaders."""
+    parts = F.ceil(F.col("size") / PART)
+    leads = F.pmod(F.xxhash64("id", "band"), "size") < LEADERS
+    part = F.when(leads, F.sequence(F.lit(1), parts)).otherwise(F.array(F.pmod("id", parts) + 1))
+    split = members.join(large, "band").withColumn("part", F.explode(part)).withColumn("piece", F.xxhash64("band", "part"))
+    whole = members.join(large, "band", "left_anti").withColumn("piece", F.col("band"))
+    both = whole.unionByName(split.select(whole.columns))
+    return both.withColumns({"group": F.col("id"), "seeks": F.lit(True), "sought": F.lit(True)})
+
+
+def _later_pieces(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those outside the largest group of their band seek among all its members, a part of them at a time."""
+    group = groups.select(F.xxhash64("node").alias("id"), F.xxhash64("component").alias("group")).dropDuplicates(["id"])
+    grouped = cut(members.join(group, "id", "left").withColumn("group", F.coalesce("group", "id")))
+    bands = (
+        grouped.groupBy("band", "group")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("band")
+        .agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("size"))
+        .filter("size > main.n")
+        .select(
+            "band",
+            F.col("main.group").alias("main"),
+            F.ceil(F.col("size") / PART).alias("columns"),
+            F.ceil((F.col("size") - F.col("main.n")) / PART).alias("rows"),
+        )
     )
-    dealt = members.withColumn("part", F.pmod("id", parts + 1))
-    return _distinct(dealt.join(leaders, ["band", "part"]).filter("group != led").select("id", "leader"))
-
+    placed = grouped.join(bands, "band")
 
-def _may_be_similar(x: str, y: str, words: int, threshold: float) -> Column:
-    """False only if two records (structs with ``weight`` and ``bits``) are certainly less similar than ``threshold``.
+    def side(these: DataFrame, own: str, other: str, seeks: bool) -> DataFrame:
+        return these.withColumns({own: F.pmod("id", own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}).withColumns(
+            {"piece": F.xxhash64("band", "rows", "columns"), "seeks": F.lit(seeks), "sought": F.lit(not seeks)}
+        )
 
-    Every term in which two sets differ weighs 1 at least and changes one bit
-    at most, and a Jaccard similarity bounds the weight of the differing terms.
-    """
-    differing = sum(F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(words))
-    share = (1 - threshold) / (1 + threshold)
-    return differing <= (F.col(f"{x}.weight") + F.col(f"{y}.weight")) * share * (1 + 1e-5) + 1e-3
+    return side(placed.filter("group != main"), "rows", "columns", True).unionByName(side(placed, "columns", "rows", False))
 
 
 def similar_groups(
     banded: DataFrame,
     rows: DataFrame,
     similar: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    bits: int,
     threshold: float,
 ) -> DataFrame:
     """``(node, component)`` of every record similar to another one, directly or through others.
 
     ``banded`` has one row per record: ``node`` (a unique digest), ``bands``
-    (array of band hashes), ``weight`` (of all its terms, 1 at least for each)
-    and ``bits`` (its parity sketch of that many bits, see ``tokens``).
-    ``rows`` has each ``node`` with its ``text``, repeated or not.  ``similar``
-    gets batches of ``(a, b, text of a, text of b)`` and returns the pairs
-    ``(a, b)`` to link.  Texts are sent for pairs only whose sketches allow
-    ``threshold``.  Bands are matched on a short hash of the node; should two
-    nodes share it, both are compared.
+    (array of band hashes), ``weight`` (of all its terms) and ``bits`` (its
+    parity sketch as an array of numbers).  ``rows`` has each ``node`` with
+    its ``text``, repeated or not.  ``similar`` gets batches of ``(a, b, text
+    of a, text of b)`` and returns the pairs ``(a, b)`` to link.  Bands are
+    matched on a short hash of the node; should two nodes share it, both are
+    compared.
     """
     short = F.xxhash64("node").alias("id")
-    nodes = banded.select(short, F.struct("node", "weight", "bits").alias("x"))
-    members = banded.select(short, F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = cut(members.join(sizes, "band"))
+    nodes = banded.select(short, "node")
+    members = banded.select(short, "weight", "bits", F.explode("bands").alias("band"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(found: DataFrame) -> DataFrame:
         named = cut(
-            pairs.join(nodes, "id")
-            .select(F.col("other").alias("id"), "x")
-            .join(nodes.withColumnRenamed("x", "y"), "id")
-            .filter(_may_be_similar("x", "y", bits // 64, threshold))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            found.select("id", "other")
+            .distinct()
+            .join(nodes.withColumnRenamed("node", "a"), "id")
+            .select("a", F.col("other").alias("id"))
+            .join(nodes.withColumnRenamed("node", "b"), "id")
+            .select("a", "b")
         )
-        if named.isEmpty():
-            return named.toDF("src", "dst")
         texts = cut(rows_of_pairs(rows.select("node", "text"), named))
         return cut(
             named.join(texts.toDF("a", "text_a"), "a")
@@ -141,22 +187,21 @@ def similar_groups(
             .toDF("src", "dst")
         )
 
-    groups = linked_components(linked(_first_pairs(shared))).toDF("node", "component")
-    leaders = MORE_LEADERS
-    rest = cut(_unsettled(shared.filter("size > 3"), groups))
-    while not rest.isEmpty():
-        rest = rest.withColumn("leads", F.pmod(F.xxhash64("id", "band"), "size") < leaders)
-        found = linked(_more_pairs(rest))
+    large = cut(members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > PART))
+    most = NEAREST
+    found = _found(_first_pieces(members, _small(large)), most, threshold)
+    groups = linked_components(linked(found)).toDF("node", "component")
+    unsettled = cut(found.filter("more").select("band").union(large.select("band")).distinct())
+    while not unsettled.isEmpty():
+        most *= GROWTH
+        found = _found(_later_pieces(members.join(_small(unsettled), "band", "left_semi"), groups), most, threshold)
         if not found.isEmpty():
-            groups = linked_components(found.union(groups)).toDF("node", "component")
-        rest = cut(_unsettled(rest.filter("not leads"), groups))
-        leaders *= GROWTH
+            groups = linked_components(linked(found).union(groups)).toDF("node", "component")
+        unsettled = cut(found.filter("more").select("band").distinct())
     return groups
 
 
 def rows_of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row of ``rows`` for each ``node`` that occurs in ``pairs`` (``a``, ``b``)."""
     wanted = cut(pairs.selectExpr("stack(2, a, b) as (node)").distinct())
-    if wanted.count() <= BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    return rows.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    return rows.join(_small(wanted), "node", "left_semi").dropDuplicates(["node"])

@@ -224,7 +224,7 @@ def _sketch(frequencies: Broadcast) -> Callable[[Batches], Batches]:
                 if not len(full):
                     continue
                 total = np.add.reduceat(weight, first[full], dtype=np.float64)
-                bits = parities(term, first, BITS)[full]
+                bits = parities(term, first, BITS, weight >= 2)[full]
                 bands = _bands(weighted_samples(term, weight, first)[full])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -261,7 +261,7 @@ def text_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     texts = docs.select(_fingerprint(), "text")
     sketched = texts.mapInArrow(_sketch(frequencies), "node binary, weight double, bands array<long>, bits array<long>")
     banded = cut(sketched.dropDuplicates(["node"]))
-    return similar_groups(banded, texts, _similar(frequencies, threshold), BITS, threshold)
+    return similar_groups(banded, texts, _similar(frequencies, threshold), threshold)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -151,14 +151,18 @@ def terms(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct & _U((1 << 44) - 1), np.diff(np.append(new, len(key))), first
 
 
-def parities(terms: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
+def parities(terms: np.ndarray, offsets: np.ndarray, bits: int, heavy: np.ndarray | None = None) -> np.ndarray:
     """One row of ``bits / 64`` integers per set: each bit tells whether an odd number of its terms falls into the bit's slot.
 
-    The sketches of two sets differ in at most as many bits as the sets differ in terms.
+    The sketches of two sets differ in at most as many bits as the sets differ
+    in terms.  Terms marked ``heavy`` have two slots and count twice.
     """
     n = len(offsets) - 1
-    row = np.repeat(np.arange(n), np.diff(offsets))
-    odd = np.bincount(row * bits + (terms % _U(bits)).astype(np.int64), minlength=n * bits).astype(np.uint8) & 1
+    at = np.repeat(np.arange(n), np.diff(offsets)) * bits
+    slot = at + (terms % _U(bits)).astype(np.int64)
+    if heavy is not None:
+        slot = np.append(slot, at[heavy] + ((terms[heavy] >> _U(20)) % _U(bits)).astype(np.int64))
+    odd = np.bincount(slot, minlength=n * bits).astype(np.uint8) & 1
     return np.packbits(odd.reshape(n, bits), axis=1).view(np.int64)
 
 
