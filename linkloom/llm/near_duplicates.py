@@ -24,7 +24,6 @@ texts without words are grouped only with equal texts.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.clusters import similar_groups
-from linkloom.llm.tokens import SLICE_BYTES, mix, parities, shingles, similarities, terms, text_slices
+from linkloom.llm.tokens import SLICE_BYTES, mix, parities, shingles, terms, text_slices
 from linkloom.operators.steps import cut
 from linkloom.sources.tables import read_table
 
@@ -238,17 +237,8 @@ def _sketch(frequencies: Broadcast) -> Callable[[Batches], Batches]:
     return run
 
 
-def _similar(frequencies: Broadcast, threshold: float) -> Callable[[Batches], Batches]:
-    """Keep the pairs ``(a, b, text of a, text of b)`` that are similar enough."""
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for lo, hi, left in _weighted(batch.column(2), frequencies.value):
-                _, _, right = next(_weighted(batch.column(3).slice(lo, hi - lo), frequencies.value, sys.maxsize))
-                near = similarities(left, right) >= threshold
-                yield batch.select([0, 1]).slice(lo, hi - lo).filter(pa.array(near))
-
-    return run
+def _weigh(frequencies: Broadcast) -> Callable[..., Iterator[tuple[int, int, tuple]]]:
+    return lambda column, limit=SLICE_BYTES: _weighted(column, frequencies.value, limit)
 
 
 def _fingerprint(text: str = "text"):
@@ -261,7 +251,7 @@ def text_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     texts = docs.select(_fingerprint(), "text")
     sketched = texts.mapInArrow(_sketch(frequencies), "node binary, weight double, bands array<long>, bits array<long>")
     banded = cut(sketched.dropDuplicates(["node"]))
-    return similar_groups(banded, texts, _similar(frequencies, threshold), threshold)
+    return similar_groups(banded, texts, _weigh(frequencies), threshold)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
