@@ -9,6 +9,7 @@ from linkloom.operators.components import component_labels, component_sizes
 from linkloom.operators.graph import endpoints
 from linkloom.operators.incremental import merge_components
 from linkloom.operators.steps import cut
+from linkloom.operators.strong import bow_tie
 from linkloom.plans import inputs
 from linkloom.plans.publish import publishes
 from linkloom.sources.copurchase import copurchase_pairs, returned_bulk_filter
@@ -43,3 +44,8 @@ def copurchase_components(spark: SparkSession, base: str) -> DataFrame:
     """Components of the co-purchase graph of returned bulk lines, with sizes."""
     e = cut(copurchase_pairs(read_table(spark, base, "lineitem"), returned_bulk_filter(30.0)))
     return component_sizes(component_labels(endpoints(e), e))
+
+
+def bow_tie_regions(spark: SparkSession, base: str, dataset: str = "web_a") -> DataFrame:
+    """Every page of a web graph with its strong component and its place relative to the largest one."""
+    return bow_tie(inputs.edges(spark, base, dataset))
