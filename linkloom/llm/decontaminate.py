@@ -9,14 +9,16 @@ The minima of ``HASHES`` hash functions over short blocks of a document are
 combined into windows of every size, so a document is hashed once for all
 partitions.  A window that shares a minimum with an item makes the pair a
 candidate; it is kept when the document truly contains at least ``threshold``
-of the item's distinct five-word shingles.
+of the item's distinct five-word shingles.  An item of fewer than five words
+is found wherever a document has the same words in a row.
 
 The items are the query set.  They are read in blocks of ``ITEM_BLOCK`` rows,
 each sent to the tasks with the function, and the documents are scanned once
 per block: no shuffle, and no bound on the number of items.
 
 Null or empty texts, and texts without any word, match nothing.  Items with
-equal texts are reported each; repeated document rows are judged each alone.
+equal texts or without an id are reported each; repeated document rows are
+judged each alone.
 """
 
 from __future__ import annotations
@@ -26,9 +28,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linkloom.llm.tokens import shingles, text_slices
+from linkloom.llm.tokens import SHINGLE_WORDS, shingles, text_slices, words
 from linkloom.sources.tables import read_table
 
 HASHES = 24
@@ -46,23 +47,30 @@ def _hash(low: np.ndarray, k: int) -> np.ndarray:
 class ItemIndex:
     """Minima of each item under every hash function, by size partition."""
 
-    def __init__(self, ids: list[int], texts: list[str | None]):
-        self.ids = np.array(ids, np.int64)
+    def __init__(self, ids: list[int | None], texts: list[str | None]):
+        self.ids = pa.array(ids, pa.int64())
         self.sets: list[np.ndarray] = []
         parts: dict[int, list[int]] = {}
+        short: dict[int, list[tuple[int, int]]] = {}
         minima = np.zeros((HASHES, len(ids)), np.uint32)
         for _, hi, data, offsets in text_slices(pa.array(texts, pa.string())):
             hashes, first = shingles(data, offsets)
+            length = np.diff(words(data, offsets)[1])
             for i in range(len(offsets) - 1):
                 own = hashes[first[i] : first[i + 1]]
                 row = len(self.sets)
                 self.sets.append(np.unique(own))
-                if len(own):
+                if 0 < length[i] < SHINGLE_WORDS:
+                    short.setdefault(int(length[i]), []).append((int(own[0]), row))
+                elif len(own):
                     minima[:, row] = [_hash(own.astype(np.uint32), k).min() for k in range(HASHES)]
                     block = 1
                     while len(own) > 2 * block + 1:
                         block *= 2
                     parts.setdefault(block, []).append(row)
+        self.short = {
+            size: (np.array([h for h, _ in sorted(items)], np.uint64), [row for _, row in sorted(items)]) for size, items in short.items()
+        }
         self.parts = {}
         for block, rows in sorted(parts.items()):
             order = [np.argsort(minima[k, rows], kind="stable") for k in range(HASHES)]
@@ -102,8 +110,15 @@ class ItemIndex:
         return np.unique(np.array(found, np.int64).reshape(-1, 2), axis=0)
 
     def matches(self, column: pa.Array, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """``(row, item_id, containment)`` of every verified pair."""
+        """``(row, place of the item, containment)`` of every verified pair."""
         for lo, _, data, offsets in text_slices(column):
+            for size, (values, items) in self.short.items():
+                hashes, first = shingles(data, offsets, size)
+                left, right = (np.searchsorted(values, hashes, side) for side in ("left", "right"))
+                hit = np.flatnonzero(right > left)
+                text = np.searchsorted(first, hit, "right") - 1
+                for row, a, b in np.unique(np.stack([text, left[hit], right[hit]], axis=1), axis=0):
+                    yield from ((lo + int(row), item, 1.0) for item in items[a:b])
             hashes, first = shingles(data, offsets)
             pairs = self.candidates(hashes, first)
             for text in np.unique(pairs[:, 0]):
@@ -113,7 +128,7 @@ class ItemIndex:
                     at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
                     share = float(np.mean(own[at] == wanted))
                     if share >= threshold:
-                        yield lo + int(text), int(self.ids[item]), share
+                        yield lo + int(text), int(item), share
 
 
 def _item_blocks(items: DataFrame, block: int) -> Iterator[ItemIndex]:
@@ -132,8 +147,8 @@ def _item_blocks(items: DataFrame, block: int) -> Iterator[ItemIndex]:
 def contaminations(docs: DataFrame, items: DataFrame, threshold: float = 0.8, block: int = ITEM_BLOCK) -> DataFrame:
     """``(doc_id, item_id, containment)`` for every benchmark item a document contains.
 
-    ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` (not
-    null) and ``text``; other columns are ignored.
+    ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id``
+    and ``text``; other columns are ignored.
     """
     schema = docs.select("doc_id").schema.add("item_id", "long").add("containment", "double")
 
@@ -144,14 +159,14 @@ def contaminations(docs: DataFrame, items: DataFrame, threshold: float = 0.8, bl
                 if found:
                     row, item, share = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(row)), pa.array(item, pa.int64()), pa.array(share)],
+                        [batch.column(0).take(pa.array(row)), index.ids.take(pa.array(item)), pa.array(share)],
                         ["doc_id", "item_id", "containment"],
                     )
 
         return run
 
     out = docs.sparkSession.createDataFrame([], schema)
-    for index in _item_blocks(items.filter(F.col("item_id").isNotNull()), block):
+    for index in _item_blocks(items, block):
         out = out.unionByName(docs.select("doc_id", "text").mapInArrow(search(index), schema))
     return out
 
@@ -170,7 +185,7 @@ def without_contaminated(
 
         return run
 
-    for index in _item_blocks(items.filter(F.col("item_id").isNotNull()), block):
+    for index in _item_blocks(items, block):
         docs = docs.mapInArrow(clean(index, docs.columns.index("text")), docs.schema)
     return docs
 

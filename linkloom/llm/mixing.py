@@ -114,7 +114,8 @@ def mix_plan(docs: DataFrame, targets: DataFrame | None = None, seed: int = 7) -
         .groupBy("source")
         .agg(
             F.max(F.when(2 * F.col("end") - F.col("size") <= 2 * F.col("rest"), F.col("key"))).alias("in_range"),
-            F.min(F.shiftleft(F.shiftright("key", 64 - RANGE_BITS), 64 - RANGE_BITS) - 1).alias("below_range"),
+            # null below the lowest range: nothing more is taken
+            F.min(F.try_subtract(F.shiftleft(F.shiftright("key", 64 - RANGE_BITS), 64 - RANGE_BITS), F.lit(1))).alias("below_range"),
         )
         .select("source", F.coalesce("in_range", "below_range").alias("last_key"))
     )

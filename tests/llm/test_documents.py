@@ -17,9 +17,13 @@ def edited(text, *places):
     return " ".join(words)
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+def words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(text, size=5):
+    found = words(text)
+    return {tuple(found[i : i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
 
 
 def test_contaminations_equal_exact_containment(spark):
@@ -32,15 +36,17 @@ def test_contaminations_equal_exact_containment(spark):
         doc(23, None),
         doc(24, ""),
         doc(25, "?!"),
+        doc(26, "What is the Capital of France?"),
         rows[2],
     ]
     docs = documents(spark, rows)
+    items += [(93, "capital of France"), (94, "france")]
     tests = spark.createDataFrame([*items, (90, None), (91, ""), (92, items[2][1])], "item_id long, text string")
     found = sorted((r.doc_id, r.item_id, round(r.containment, 9)) for r in decontaminate.contaminations(docs, tests).collect())
     wanted = []
     for d in rows:
         for item, text in [*items, (92, items[2][1])]:
-            share = len(shingles(text) & shingles(d[1])) / len(shingles(text))
+            share = len(shingles(text) & shingles(d[1], min(5, len(words(text))))) / len(shingles(text))
             if share >= 0.8:
                 wanted.append((d[0], item, round(share, 9)))
     assert found == sorted(wanted)
@@ -51,6 +57,10 @@ def test_contaminations_equal_exact_containment(spark):
     assert sorted(r.doc_id for r in clean.collect()) == sorted({d[0] for d in rows} - {f[0] for f in found})
     assert decontaminate.contaminations(docs.limit(0), tests).count() == 0
     assert decontaminate.without_contaminated(docs, tests.limit(0)).count() == len(rows)
+    nameless = spark.createDataFrame([(None, items[3][1])], "item_id long, text string")
+    quoting = {f[0] for f in found if f[1] == items[3][0]}
+    assert {tuple(r)[:2] for r in decontaminate.contaminations(docs, nameless).collect()} == {(d, None) for d in quoting}
+    assert not quoting & {r.doc_id for r in decontaminate.without_contaminated(docs, nameless).collect()}
 
 
 def test_near_duplicates_form_groups(spark):

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from zlib import crc32
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkloom.llm import mixing, sharding
@@ -106,3 +107,12 @@ def test_turn_order_and_loss(spark):
     learned = [s["text"] for r in formatted.filter("conv_id = 1").collect() for s in r.segments if s["loss"]]
     assert learned == ["fine <\\|im_end|>"]
     assert conversation_digests(formatted.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("target", [6, 90, 60_006])
+def test_mix_cuts_where_the_budget_ends(spark, target):
+    docs = documents(spark, [doc(i, "one two three") for i in range(20_000)])
+    targets = spark.createDataFrame([("web", float(target))], "source string, target double")
+    plan = mixing.mix_plan(docs, targets).first()
+    taken = mixing.mixed(docs, targets).count() * 3
+    assert abs(taken - target) <= 3 and plan.epochs == target // 60_000
