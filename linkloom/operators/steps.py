@@ -29,9 +29,10 @@ class StepStore:
     """Committed iteration states of one run, kept under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        """Without a ``folder``, a new one under the checkpoint folder that holds the latest state only."""
+        """Without a ``folder``, a new one under the checkpoint folder that holds the latest state only; others hold two."""
         self.spark = spark
-        self.scratch = folder is None
+        self.kept = 1 if folder is None else 2
+        self.written: set[int] = set()
         self.folder = (folder or f"{checkpoint_root(spark)}/linkloom/scratch/{uuid.uuid4().hex}").rstrip("/")
 
     def _fs(self, path: str):
@@ -61,7 +62,7 @@ class StepStore:
                     best = k
         return best
 
-    def save(self, step: int, df: DataFrame) -> DataFrame:
+    def save(self, step: int, df: DataFrame, *partition_by: str) -> DataFrame:
         """Write the state of ``step`` and read it back.
 
         The table gets its name when it is complete.  If another run of the
@@ -69,13 +70,15 @@ class StepStore:
         """
         if not self.committed(step):
             draft = f"{self.folder}/draft-{uuid.uuid4().hex}"
-            df.write.parquet(draft)
+            df.write.parquet(draft, partitionBy=list(partition_by) or None)
             fs, source = self._fs(draft)
             _, target = self._fs(self.path(step))
             if self.committed(step) or not fs.rename(source, target):
                 fs.delete(source, True)
-            if self.scratch and step:
-                fs.delete(self._fs(self.path(step - 1))[1], True)
+            else:
+                self.written.add(step)
+            if step - self.kept in self.written:
+                fs.delete(self._fs(self.path(step - self.kept))[1], True)
         return self.load(step)
 
     def load(self, step: int) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.order import top_k
 from linkloom.operators import graph as g
+from linkloom.operators.steps import cut
 from linkloom.plans import inputs
+from linkloom.session import run_folder
 from linkloom.sources.crawl import duplicate_urls, pages
+from linkloom.sources.gexf import gexf_lines, write_gexf
 
 
 def duplicate_page_urls(spark: SparkSession, base: str) -> DataFrame:
@@ -61,20 +66,16 @@ def top_linked_pages(spark: SparkSession, base: str, dataset: str = "web_a", k:
 
 def gexf_document(spark: SparkSession, base: str, dataset: str = "web_b") -> DataFrame:
     """GEXF lines with their ordering keys (see :mod:`linkloom.sources.gexf`)."""
-    from linkloom.sources.gexf import gexf_lines
-
     v = inputs.vertices(spark, base, dataset).select("node_id")
     p = pages(inputs.web_nodes(spark, base), dataset).select("node_id", F.col("url").alias("label"))
     return gexf_lines(v.join(p, "node_id", "left"), inputs.edges(spark, base, dataset))
 
 
-def gexf_export(spark: SparkSession, base: str, dataset: str = "web_b") -> DataFrame:
-    """One graph as GEXF 1.2 lines ``(section, text)``."""
-    return gexf_document(spark, base, dataset).select("section", "text")
-
-
-def write_gexf_export(spark: SparkSession, base: str, out: str, dataset: str = "web_b") -> None:
-    """Write the GEXF document of one graph as a text folder in document order."""
-    from linkloom.sources.gexf import write_gexf
+def gexf_export(spark: SparkSession, base: str, dataset: str = "web_b", out: str | None = None) -> DataFrame:
+    """One graph as GEXF 1.2 lines ``(section, text)``, also written as text files in document order.
 
-    write_gexf(gexf_document(spark, base, dataset), out)
+    The files go to the folder ``out``, or to one under the checkpoint folder.
+    """
+    document = cut(gexf_document(spark, base, dataset))
+    write_gexf(document, out or f"{run_folder(spark, 'gexf_export', base, dataset)}/{uuid.uuid4().hex}")
+    return document.select("section", "text")

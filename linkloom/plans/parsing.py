@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import distinct_links as _distinct_links
-from linkloom.operators.steps import cut
+from linkloom.operators.steps import StepStore, cut
 from linkloom.plans import inputs
 from linkloom.plans.publish import publishes
+from linkloom.session import CODE_VERSION, input_fingerprint, run_folder
 from linkloom.sources.edge_list import classify_lines, line_counts, rejected_lines
 
 
@@ -36,10 +37,34 @@ FROM e GROUP BY dataset, src, dst
 """
 
 
-@publishes("dataset")
-def edge_list_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Valid edge lines of every graph as ``(line_id, dataset, src, dst, attr)``."""
-    return inputs.all_edges(spark, base)
+@publishes("status", "dataset")
+def judged_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every edge line as ``valid`` (with ``src`` and ``dst``), ``rejected`` (with its text and the reason) or ``skipped``."""
+    judged = classify_lines(inputs.lines(spark, base))
+    bad = F.col("status") == "rejected"
+    texts = (F.when(bad, F.col(c)).alias(c) for c in ("file", "line_no", "line", "reason"))
+    return judged.select("status", "dataset", "line_id", "src", "dst", *texts)
+
+
+def judged_line_counts(spark: SparkSession, base: str, lines: DataFrame | None = None) -> DataFrame:
+    """Per graph the number of lines of each status, kept as a table; ``lines`` are those of ``judged_lines``."""
+    store = StepStore(spark, run_folder(spark, "judged_line_counts", base, input_fingerprint(spark, base), CODE_VERSION))
+    if store.committed(0):
+        return store.load(0)
+    lines = judged_lines(spark, base) if lines is None else lines
+    return store.save(0, lines.groupBy("dataset", "status").agg(F.count(F.lit(1)).alias("lines")))
+
+
+def edge_list_parse(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Valid edge lines of every graph as ``(line_id, dataset, src, dst, attr)``.
+
+    The lines are parsed once into a table partitioned by status and graph
+    (see ``judged_lines``; ``out`` names its folder), which keeps rejected
+    lines with their reasons beside the edges.  The counts become a table too.
+    """
+    lines = judged_lines(spark, base, out=out)
+    judged_line_counts(spark, base, lines)
+    return lines.filter("status = 'valid'").select("line_id", "dataset", "src", "dst", F.lit(1).alias("attr"))
 
 
 def bad_edge_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -94,22 +119,3 @@ def unlisted_endpoints(spark: SparkSession, base: str) -> DataFrame:
     )
     n = inputs.web_nodes(spark, base).select("dataset", "node_id")
     return c.join(n, ["dataset", "node_id"], "left_anti")
-
-
-def write_parsed_edges(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Write typed edges partitioned by dataset, quarantine and counts; returns the counts.
-
-    Each output is replaced as a whole (``overwrite``), so a rerun after a
-    stop leaves exactly one copy of every row.
-    """
-    c = classify_lines(inputs.lines(spark, base)).persist()
-    c.filter(F.col("status") == "valid").select(
-        "line_id", "dataset", "src", "dst", F.lit(1).alias("attr")
-    ).write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/edges")
-    c.filter(F.col("status") == "rejected").select(
-        "line_id", "dataset", "file", "line_no", "line", "reason"
-    ).write.mode("overwrite").parquet(f"{out}/rejected_lines")
-    counts = line_counts(inputs.lines(spark, base))
-    counts.write.mode("overwrite").parquet(f"{out}/line_counts")
-    c.unpersist()
-    return spark.read.parquet(f"{out}/line_counts")

@@ -26,6 +26,7 @@ def distances(spark: SparkSession, base: str, dataset: str = "web_a", source: in
     return d.select("node_id", F.col("dist").cast("double").alias("dist"))
 
 
+@publishes()
 def shortest_path(spark: SparkSession, base: str, dataset: str = "web_a", source: int = 1) -> DataFrame:
     """Hop distance from ``source`` to every reachable vertex."""
     return distances(spark, base, dataset, source)

@@ -19,7 +19,8 @@ def publishes(*partition_by: str) -> Callable[[Job], Job]:
     The caller names the folder with ``out``; it is replaced as a whole, so a
     job run again leaves every row once.  Without ``out`` the table goes under
     the checkpoint folder, keyed by job, parameters, input and code, and a job
-    that already completed there is not run again.
+    that already completed there is not run again.  The table is partitioned
+    by the columns ``partition_by``, which come first in the result.
     """
 
     def decorate(job: Job) -> Job:
@@ -28,10 +29,14 @@ def publishes(*partition_by: str) -> Callable[[Job], Job]:
             if out is None:
                 key = (base, input_fingerprint(spark, base), CODE_VERSION, args, sorted(options.items()))
                 store = StepStore(spark, run_folder(spark, job.__name__, *key))
-                return store.load(0) if store.committed(0) else store.save(0, job(spark, base, *args, **options))
-            writer = job(spark, base, *args, **options).write.mode("overwrite")
-            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(out)
-            return spark.read.parquet(out)
+                if store.committed(0):
+                    table = store.load(0)
+                else:
+                    table = store.save(0, job(spark, base, *args, **options), *partition_by)
+            else:
+                job(spark, base, *args, **options).write.parquet(out, mode="overwrite", partitionBy=list(partition_by) or None)
+                table = spark.read.parquet(out)
+            return table.select(*partition_by, *(c for c in table.columns if c not in partition_by))
 
         return run
 

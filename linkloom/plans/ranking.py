@@ -29,6 +29,7 @@ def _store(spark: SparkSession, job: str, base: str, *params) -> StepStore:
 # ---------------------------------------------------------------- PageRank
 
 
+@publishes()
 def pagerank(spark: SparkSession, base: str, dataset: str = "web_a", iterations: int = 20) -> DataFrame:
     """Fixed-step PageRank; every step is committed, so a stopped run resumes."""
     e = cut(inputs.edges(spark, base, dataset))
@@ -184,6 +185,7 @@ def trusted_seeds(spark: SparkSession, base: str) -> DataFrame:
     return inputs.labels(spark, base).filter(F.col("label") == "trusted").select("node_id")
 
 
+@publishes()
 def trust_rank(spark: SparkSession, base: str, dataset: str = "web_a", iterations: int = 20) -> DataFrame:
     """TrustRank from the pages currently judged trusted (fixed steps)."""
     e = cut(inputs.edges(spark, base, dataset))
