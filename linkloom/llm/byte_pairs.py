@@ -9,7 +9,9 @@ tree in three places, which takes logarithmic time; a piece of n bytes costs
 n log n, also where a text is one endless word.
 
 Most pieces are common words.  Each Python worker keeps the ids of up to
-``KEPT_PIECES`` short pieces; the result does not depend on it.
+``KEPT_PIECES`` short pieces; the result does not depend on it.  Short pieces
+seen for the first time are merged together, each in a tree of its own: one
+step makes the next merge in all of them.
 
 A null or empty text has no ids.  Long texts are split in parts of about
 ``PART_CHARS`` characters at places where a piece ends in any case.  Rows are
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from struct import pack
 
 import numpy as np
@@ -37,9 +39,11 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PART_CHARS = 1 << 20
 KEPT_PIECES, KEPT_CHARS = 500_000, 40
+#: Pieces of up to so many bytes are merged together, at most ``TOGETHER`` at once.
+TOGETHER_BYTES, TOGETHER = (16, 64), 2048
 
 _POSITION = (1 << 32) - 1
-_NO_RANK = 1 << 31
+_NO_RANK = 1 << 30
 _NO_PAIR = _NO_RANK << 32
 
 
@@ -85,20 +89,77 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Pieces(dict):
-    """Piece of text to its ids as little-endian unsigned 32-bit integers, worked out on demand."""
+class _Pairs:
+    """Which two neighbouring tokens join, for many pieces at once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        found = merged(piece.encode(), self.ranks)
-        ids = pack(f"<{len(found)}I", *found)
-        # common pieces come early, so a full store keeps what it has
-        if len(piece) <= KEPT_CHARS and len(self) < KEPT_PIECES:
-            self[piece] = ids
-        return ids
+        self.single = np.array([ranks[bytes([value])] for value in range(256)])
+        joined = sorted(
+            (ranks[token[:at]] << 32 | ranks[token[at:]], rank)
+            for token, rank in ranks.items()
+            for at in range(1, len(token))
+            if token[:at] in ranks and token[at:] in ranks
+        )
+        self.keys, self.ranks = (np.array(column, np.int64) for column in zip(*joined, strict=True))
+
+    def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each two tokens as one, or ``_NO_RANK``."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], _NO_RANK)
+
+
+def merged_together(pieces: Sequence[bytes], leaves: int, pairs: _Pairs) -> list[bytes]:
+    """Ids of many pieces of at most ``leaves`` (a power of two) bytes: ``merged`` with one segment tree per row of a table.
+
+    Every step makes one merge in each piece that still has one.
+    """
+    size = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    here = np.arange(leaves) < size[:, None]
+    width = leaves + 1  # the last column stands for the places before and after a piece
+    token = np.full((len(pieces), width), _NO_RANK)
+    token[:, :leaves][here] = pairs.single[np.frombuffer(b"".join(pieces), np.uint8)]
+    end = np.tile(np.arange(1, width + 1), (len(pieces), 1))
+    before = np.tile(np.arange(-1, leaves), (len(pieces), 1))
+    before[:, 0] = leaves
+    tree = np.full((len(pieces), 2 * leaves), _NO_PAIR)
+    row, at = np.nonzero(here[:, 1:])
+    tree[row, leaves + at] = pairs.joined(token[row, at], token[row, at + 1]) << 32 | at
+    half = leaves
+    while half > 1:
+        tree[:, half >> 1 : half] = np.minimum(tree[:, half : 2 * half : 2], tree[:, half + 1 : 2 * half : 2])
+        half >>= 1
+    token, end, before, tree = (table.reshape(-1) for table in (token, end, before, tree))
+    row = np.arange(len(pieces))
+    while True:
+        lowest = tree[row * (2 * leaves) + 1]
+        more = lowest < _NO_PAIR
+        row, lowest = row[more], lowest[more]
+        if not len(row):
+            break
+        at, start, root = lowest & _POSITION, row * width, row * (2 * leaves)
+        gone = end[start + at]
+        last = end[start + gone]
+        previous = before[start + at]
+        end[start + at] = last
+        before[start + last] = at
+        token[start + at] = now = lowest >> 32
+        token[start + gone] = _NO_RANK
+        tree[root + leaves + gone] = _NO_PAIR
+        tree[root + leaves + at] = pairs.joined(now, token[start + last]) << 32 | at
+        first = previous == leaves
+        previous[first] = gone[first]
+        tree[root + leaves + previous] = pairs.joined(token[start + previous], now) << 32 | previous
+        node = np.stack([gone, at, previous]) + leaves
+        while node[0, 0] > 1:
+            value = np.minimum(tree[root + node], tree[root + (node ^ 1)])
+            node >>= 1
+            tree[root + node] = value
+    token = token.reshape(-1, width)
+    left = token < _NO_RANK
+    ids = token[left].astype("<u4").tobytes()
+    stop = (4 * np.cumsum(left.sum(axis=1))).tolist()
+    return [ids[lo:hi] for lo, hi in zip([0, *stop], stop, strict=False)]
 
 
 class Vocabulary:
@@ -118,8 +179,10 @@ class Vocabulary:
 
     def __getattr__(self, name: str):
         """What a worker needs is built when it is first asked for."""
-        if name == "_pieces":
-            self._pieces = _Pieces(self.ranks)
+        if name == "_known":
+            self._known = {}
+        elif name == "_pairs":
+            self._pairs = _Pairs(self.ranks)
         elif name == "_split":
             self._split = regex.compile(self.pattern)
         elif name == "_tokens":
@@ -128,12 +191,50 @@ class Vocabulary:
             raise AttributeError(name)
         return self.__dict__[name]
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text, as little-endian unsigned 32-bit integers."""
-        ids = []
-        for lo, hi in _parts(text):
-            ids += map(self._pieces.__getitem__, self._split.findall(text, lo, hi))
-        return b"".join(ids)
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """Ids of each text, as little-endian unsigned 32-bit integers."""
+        found: list[list[bytes]] = []
+        parts: list[tuple[list[bytes], list[str]]] = []
+        size = 0
+        for text in texts:
+            found.append([])
+            for lo, hi in _parts(text):
+                parts.append((found[-1], self._split.findall(text, lo, hi)))
+                size += hi - lo
+                if size >= PART_CHARS:
+                    self._look_up(parts)
+                    parts, size = [], 0
+        self._look_up(parts)
+        return list(map(b"".join, found))
+
+    def _look_up(self, parts: list[tuple[list[bytes], list[str]]]) -> None:
+        """Add the ids of each part's pieces to the list that comes with it."""
+        known = self._known
+        new = set().union(*(pieces for _, pieces in parts)).difference(known)
+        known.update(self._merged(new))
+        for found, pieces in parts:
+            found.append(b"".join(map(known.__getitem__, pieces)))
+        # common pieces come early, so a full store keeps what it has
+        full = len(known) > KEPT_PIECES
+        for piece in new:
+            if full or len(piece) > KEPT_CHARS:
+                del known[piece]
+
+    def _merged(self, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids."""
+        short: dict[int, list[tuple[str, bytes]]] = {leaves: [] for leaves in TOGETHER_BYTES}
+        for piece in pieces:
+            data = piece.encode()
+            leaves = next((leaves for leaves in TOGETHER_BYTES if len(data) <= leaves), None)
+            if leaves and data not in self.ranks:
+                short[leaves].append((piece, data))
+            else:
+                ids = merged(data, self.ranks)
+                yield piece, pack(f"<{len(ids)}I", *ids)
+        for leaves, alike in short.items():
+            for lo in range(0, len(alike), TOGETHER):
+                names, data = zip(*alike[lo : lo + TOGETHER], strict=True)
+                yield from zip(names, merged_together(data, leaves, self._pairs), strict=True)
 
     def decode(self, ids: bytes) -> bytes:
         """The text's bytes; an id that is not in the vocabulary is a KeyError."""
@@ -160,7 +261,7 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [shared.value.encode(text.as_py() or "") for text in batch.column(1)]
+            ids = shared.value.encode(text.as_py() or "" for text in batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, docs.select("doc_id").schema.add("ids", "binary"))

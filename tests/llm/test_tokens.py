@@ -29,17 +29,33 @@ def random_texts():
 
 def test_ids_equal_the_library(vocabulary, library):
     long_runs = ["a" * 5000, "ab" * 3000, " " * 3000, "".join(random.Random(1).choices("abcdef", k=5000))]
-    for text in [*random_texts(), *long_runs, prose(2000, 1), "", "Ω"]:
-        ids = vocabulary.encode(text)
+    texts = [*random_texts(), *long_runs, prose(2000, 1), "", "Ω"]
+    for text, ids in zip(texts, vocabulary.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
         assert vocabulary.decode(ids) == text.encode()
 
 
 def test_long_texts_are_split_between_pieces(vocabulary, monkeypatch):
     texts = [*random_texts(), prose(500, 2)]
-    whole = [vocabulary.encode(text) for text in texts]
+    whole = vocabulary.encode(texts)
     monkeypatch.setattr(byte_pairs, "PART_CHARS", 7)
-    assert [vocabulary.encode(text) for text in texts] == whole
+    assert vocabulary.encode(texts) == whole
+
+
+def test_full_store_of_pieces_changes_nothing(vocabulary, monkeypatch):
+    texts = [*random_texts(), prose(500, 3)]
+    whole = vocabulary.encode(texts)
+    monkeypatch.setattr(byte_pairs, "KEPT_PIECES", 5)
+    assert byte_pairs.Vocabulary(vocabulary.ranks).encode(texts * 2) == whole * 2
+
+
+def test_pieces_merged_together_equal_pieces_merged_alone(vocabulary):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aaabehinrst é漢", k=rng.randint(1, 30))).encode() for _ in range(3000)]
+    found = byte_pairs.merged_together(words, 128, byte_pairs._Pairs(vocabulary.ranks))
+    # a piece that is a token itself is never merged
+    alone = [np.array(byte_pairs.merged(word, vocabulary.ranks), "<u4").tobytes() for word in words]
+    assert all(a == b for a, b, word in zip(alone, found, words, strict=True) if word not in vocabulary.ranks)
 
 
 def test_merges_take_the_lowest_rank_first_and_the_leftmost_of_equals():
