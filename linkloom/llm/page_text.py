@@ -5,7 +5,9 @@ Text is left out for one of three reasons:
 
 * its element says that it is no article text: navigation, header, footer,
   aside, form, script, style and the like, or a class, id or role such as
-  ``sidebar``, ``cookie``, ``ad`` or ``comments``;
+  ``sidebar``, ``cookie``, ``ad`` or ``comments``.  Names are compared whole:
+  ``site-header`` counts, ``article-header`` and ``social-history`` do not.
+  A header inside the article holds its title and stays;
 * the page marks its article (``<article>`` or ``<main>``) and the text is
   outside of it;
 * it belongs to the site's template: a container whose whole subtree (tags,
@@ -18,13 +20,17 @@ Text is left out for one of three reasons:
 
 Character references are decoded, white space within a block becomes one
 space, and blocks are joined by line feeds.  A null page is empty; pages with
-a null URL share the empty host.  Unclosed and stray tags are tolerated.
+a null URL share the empty host.  Unclosed and stray tags are tolerated, and
+time and memory grow with a page's length only, however deep its elements nest.
+Repeated rows give repeated results, an empty table gives an empty one, and
+columns other than ``page_id``, ``url`` and ``html`` are ignored.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -49,6 +55,8 @@ FRAME_NAMES = frozenset(
     menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsored
     subscribe toolbar widget""".split()
 )
+#: Words that change nothing when a frame's name is made of several, as in ``ad-slot``.
+FILLER_NAMES = frozenset("bar buttons container icons inner links site slot unit wrapper".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
 TEXT_BLOCKS = frozenset("address blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 CONTAINERS = frozenset("body details div dl fieldset figure html ol section summary table tbody tfoot thead tr ul".split())
@@ -67,23 +75,38 @@ _NAME = re.compile(r"[a-z0-9]+")
 Batches = Iterator[pa.RecordBatch]
 
 
+def _names_frame(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that an element is no article text."""
+    for value in _NAMES.findall(attributes):
+        for name in value.lower().split():
+            words = set(_NAME.findall(name))
+            says = (words & FRAME_NAMES) - ({"header"} if in_article else set())
+            if says and words <= FRAME_NAMES | FILLER_NAMES:
+                return True
+    return False
+
+
 class _Element:
+    """An open element; ``subtree`` is the number of the innermost counted subtree around its text, or -1."""
+
     __slots__ = ("tag", "frame", "article", "subtree", "digest")
 
-    def __init__(self, tag: str, frame: bool, article: bool, subtree: tuple[int, ...]):
+    def __init__(self, tag: str, frame: bool, article: bool, subtree: int):
         self.tag, self.frame, self.article, self.subtree = tag, frame, article, subtree
         self.digest = blake2b(digest_size=8)
 
 
 class PageReader:
-    """The blocks of one page: ``blocks`` of (text, in the article, enclosing subtrees) and the ``subtrees``' hashes."""
+    """The blocks of one page: ``blocks`` of (text, in the article, innermost subtree) and the ``subtrees``' hashes."""
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, bool, int]] = []
         self.subtrees: list[int] = []
+        self._around: list[int] = []  # the subtree that encloses each subtree
         self.has_article = False
         self._pieces: list[str] = []
-        self._open = [_Element("", False, False, ())]
+        self._open = [_Element("", False, False, -1)]
+        self._open_tags: Counter[str] = Counter()
         at = 0
         for token in _TOKEN.finditer(source):
             self._text(source[at : token.start()])
@@ -121,20 +144,22 @@ class PageReader:
             if top.tag == tag and tag in TEXT_BLOCKS:
                 self._pop()
                 top = self._open[-1]
-        names = _NAME.findall(" ".join(_NAMES.findall(attributes)).lower()) if attributes else ()
-        frame = tag in FRAME_TAGS or not FRAME_NAMES.isdisjoint(names) and tag not in ("html", "body")
+        frame = tag in FRAME_TAGS and not (tag == "header" and top.article)
+        frame |= bool(attributes) and tag not in ("html", "body") and _names_frame(attributes, top.article)
         article = tag in ARTICLE_TAGS and not frame
         self.has_article |= article
         subtree = top.subtree
         if tag in CONTAINERS and tag not in ("html", "body") and not frame and not top.frame:
-            subtree += (len(self.subtrees),)
+            subtree = len(self.subtrees)
             self.subtrees.append(0)
+            self._around.append(top.subtree)
         element = _Element(tag, frame or top.frame and not article, article or top.article, subtree)
         element.digest.update(f"<{tag}{attributes}>".encode("utf-8", "replace"))
         self._open.append(element)
+        self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
-        if any(element.tag == tag for element in self._open):
+        if self._open_tags[tag]:
             if tag in TEXT_BLOCKS or tag in CONTAINERS or tag in FRAME_TAGS or tag in ARTICLE_TAGS:
                 self._break()
             while self._pop() != tag:
@@ -142,20 +167,21 @@ class PageReader:
 
     def _pop(self) -> str:
         element = self._open.pop()
+        self._open_tags[element.tag] -= 1
         top = self._open[-1]
         digest = element.digest.digest()
         top.digest.update(digest)
         if element.subtree != top.subtree:
-            self.subtrees[element.subtree[-1]] = int.from_bytes(digest, "little", signed=True)
+            self.subtrees[element.subtree] = int.from_bytes(digest, "little", signed=True)
         return element.tag
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """The article's blocks outside the ``template`` subtrees, one per line."""
-        return "\n".join(
-            text
-            for text, article, subtree in self.blocks
-            if (article or not self.has_article) and not (template and any(self.subtrees[i] in template for i in subtree))
-        )
+        gone: list[bool] = []
+        for digest, around in zip(self.subtrees, self._around, strict=True):
+            gone.append(digest in template or around >= 0 and gone[around])
+        gone.append(False)  # for text in no subtree, whose number is -1
+        return "\n".join(text for text, article, subtree in self.blocks if (article or not self.has_article) and not gone[subtree])
 
 
 def _subtree_hashes(batches: Batches) -> Batches:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -49,6 +50,24 @@ def test_main_text_of_one_page():
     assert read("<form><main><p>whole page in a form</p></main></form>") == "whole page in a form"
 
 
+def test_names_of_article_parts_are_no_frames():
+    assert read('<article><div class="article-header"><h1>Title</h1></div><p class="social-history">Text</p></article>') == "Title\nText"
+    assert read("<header>no</header><article><header><h1>Title</h1></header><p>Text</p><footer>no</footer></article>") == "Title\nText"
+    assert read('<div class="header">no</div><main><div class="header">Title</div>Text</main>') == "Title\nText"
+    names = ["ad", "x ad-slot", "site-header", "cookie_banner", "Nav-Links", "sidebar", "comments"]
+    assert read("".join(f'<div class="{name}">no</div>' for name in names) + "<p id=menu>no<p role='navigation'>no<p>yes") == "yes"
+
+
+def test_deeply_nested_page_takes_little_memory():
+    page = "<div>" * 50_000 + "in</i></b>" * 50_000 + "</div>" * 49_999 + "out"
+    tracemalloc.start()
+    reader = page_text.PageReader(page)
+    assert reader.text() == "in" * 50_000 + "\nout"
+    assert reader.text(frozenset(reader.subtrees[1:2])) == "out"
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_site_template_goes_and_shared_passages_stay(spark):
     banner = '<div class="top"><p>Call us</p></div>'
     rows = [(i, "https://Shop.example/p", f"<body>{banner}<div><p>Offer {i}</p><p>Same words</p></div></body>") for i in range(8)]
