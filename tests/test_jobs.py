@@ -1,69 +1,8 @@
 """Graph jobs on a small web of seven pages, with every expected row worked out by hand."""
 
-from datetime import datetime
-
 import pytest
 
-from linkloom.plans import crawl, feed, labels, merged, parsing, paths, ranking, shape, triangles
-
-# made-up tables: two crawls, of which web_b repeats two pages of web_a under other ids
-LINES = [
-    (1, "web_a", "web_a/0", 1, "# made up"),
-    (2, "web_a", "web_a/0", 2, "1\t2"),
-    (3, "web_a", "web_a/0", 3, "1 2"),
-    (4, "web_a", "web_a/0", 4, "2 3"),
-    (5, "web_a", "web_a/0", 5, "3 1"),
-    (6, "web_a", "web_a/0", 6, "3 9"),
-    (7, "web_a", "web_a/0", 7, "x1 2"),
-    (8, "web_b", "web_b/0", 1, "11 12"),
-    (9, "web_b", "web_b/0", 2, "12 12"),
-]
-NODES = [
-    (1, "web_a", "http://a.org/", "a.org", 1),
-    (2, "web_a", "http://b.org/x", "B.org", 1),
-    (3, "web_a", None, "b.org", 9),
-    (4, "web_a", "http://b.org/x", "b.org", None),
-    (11, "web_b", "HTTP://a.org/", "a.org", 1),
-    (12, "web_b", "http://c.org/", "c.org", 5),
-]
-EVENTS = [
-    (1, 6, 7, "web_a", 2, 1, "add", 2.0),
-    (1, 6, 8, "web_a", 2, 1, "add", 2.0),
-    (2, 7, 7, "web_a", 2, 3, " REMOVE", None),
-    (3, 8, 8, "web_a", 1, 2, "reweight", 0.5),
-    (4, 8, 8, "web_a", 1, None, "add", 1.0),
-]
-LABELS = [(1, "trusted", 1, "r1"), (2, "Spam", 1, "r1"), (2, " trusted", 2, "r2"), (9, "spam", 1, None), (1, None, 3, "r1")]
-
-
-@pytest.fixture(scope="module")
-def web(spark, tmp_path_factory):
-    """Folder of the tables above; times are days of January 2024, the snapshot is day 5."""
-    base = tmp_path_factory.mktemp("web")
-    day = lambda n: n and datetime(2024, 1, n)
-    tables = {
-        "edge_lines": (LINES, "line_id long, dataset string, file string, line_no int, line string"),
-        "web_nodes": (
-            [(i, d, u, h, day(t), "en") for i, d, u, h, t in NODES],
-            "node_id long, dataset string, url string, host string, first_seen timestamp_ntz, lang string",
-        ),
-        "link_events": (
-            [(i, day(t), day(a), *rest) for i, t, a, *rest in EVENTS],
-            "event_id long, event_time timestamp_ntz, arrived_at timestamp_ntz, dataset string, src long, dst long, op string, weight double",
-        ),
-        "seed_labels": (
-            [(i, x, day(t), r) for i, x, t, r in LABELS],
-            "node_id long, label string, labeled_at timestamp_ntz, reviewer string",
-        ),
-        "datasets": (
-            [(d, "web", True, day(5), "made up") for d in ("web_a", "web_b")],
-            "dataset string, kind string, directed boolean, snapshot_at timestamp_ntz, description string",
-        ),
-    }
-    for name, (rows, schema) in tables.items():
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/{name}.parquet")
-    return str(base)
-
+from linkloom.plans import components, crawl, feed, labels, merged, parsing, paths, ranking, shape, triangles
 
 CASES = [
     (parsing.bad_edge_lines, ["line_id"], {(7,)}),
@@ -100,6 +39,9 @@ CASES = [
     (paths.distance_histogram, None, {(0.0, 1), (1.0, 1), (2.0, 1), (3.0, 1)}),
     (paths.incremental_shortest_path, None, {(1, 0.0), (2, 1.0)}),
     (paths.weighted_shortest_path, None, {(1, 0.0), (2, 0.5)}),
+    (parsing.dataset_summary, None, {("web_a", 7, 1, 5, 1, 4, 0, 4, 2, 2), ("web_b", 2, 0, 2, 0, 2, 1, 2, 1, 2)}),
+    (crawl.duplicate_page_urls, ["dataset", "pages", "node_ids"], {("web_a", 2, (2, 4))}),
+    (components.incremental_components, None, {(1, 1), (2, 1), (3, 1), (9, 1)}),
     (paths.trusted_reach, None, {(1, 0, 1), (2, 0, 2), (3, 1, 2), (9, 2, 2)}),
 ]
 
@@ -107,7 +49,7 @@ CASES = [
 @pytest.mark.parametrize("job,columns,expected", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job(spark, web, job, columns, expected):
     found = job(spark, web)
-    rows = [tuple(r) for r in found.select(*(columns or found.columns)).collect()]
+    rows = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in found.select(*(columns or found.columns)).collect()]
     assert sorted(rows, key=repr) == sorted(expected, key=repr)
 
 
@@ -149,3 +91,12 @@ def test_results_stay_as_tables_without_repeats(spark, web, tmp_path, job):
     rows = sorted(map(tuple, job(spark, web).collect()))
     assert rows and sorted(map(tuple, found.collect())) == rows
     assert sorted(map(tuple, spark.read.parquet(out).select(found.columns).collect())) == rows
+
+
+def test_jobs_with_another_graph_or_bound(spark, web):
+    members = components.component_members(spark, web, "web_a").collect()
+    assert [tuple(r) for r in members] == [(1, 4, [1, 2, 3, 9])]
+    assert [tuple(r) for r in triangles.triangle_buckets(spark, web, "web_a").collect()] == [(0, 3, 1)]
+    assert [tuple(r) for r in triangles.triangle_buckets(spark, web, "web_a", width=3).collect()] == [(0, 0, 0)]
+    assert [tuple(r) for r in labels.spam_neighborhood(spark, web, m=1).collect()] == [(3, 1, 2, None)]
+    assert labels.spam_neighborhood(spark, web).count() == 0
