@@ -76,6 +76,23 @@ def stepped(links, update, send):
     return state, log
 
 
+def delta_update(v, prev, cur, message):
+    if IS_NEW[v]:
+        return settled(cur, message, 0.01)
+    return cur, cur + message if abs(message) > 0.01 else cur
+
+
+def delta_send(dst, prev, cur, weight, before):
+    moved = abs(prev - cur) > 0.01
+    if not IS_NEW[dst] and before == -1:
+        return cur * weight
+    if not IS_NEW[dst] and before != weight:
+        return cur * (weight - before)
+    if moved:
+        return cur * weight if IS_NEW[dst] else abs(cur - prev) * weight
+    return None
+
+
 WEIGHTED = [(1, 2, 1.0, None), (2, 3, 1.0, None), (3, 1, 0.5, None), (3, 9, 0.5, None)]
 PROGRAMS = {
     "threshold": (
@@ -92,6 +109,14 @@ PROGRAMS = {
         lambda v, prev, cur, message: settled(cur, message, 0.01) if IS_NEW[v] else (prev, cur),
         lambda dst, prev, cur, weight, _: cur * weight if IS_NEW[dst] and abs(prev - cur) > 0.01 else None,
     ),
+    # the feed removed 2 -> 3, added 2 -> 1 and gave 1 -> 2 another weight, which is still all that leaves page 1
+    "delta": (
+        ranking.delta_pagerank,
+        ranking.delta_pagerank_log,
+        [(1, 2, 1.0, 1.0), (2, 1, 1.0, -1), (3, 1, 0.5, 0.5), (3, 9, 0.5, 0.5)],
+        delta_update,
+        delta_send,
+    ),
 }
 
 
