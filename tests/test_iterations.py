@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from linkloom.operators import rank as R
 from linkloom.operators import threshold as T
 from linkloom.operators.graph import endpoints, weighted_pairs
-from linkloom.operators.linear import linear_iterate
+from linkloom.operators import steps
+from linkloom.operators.linear import _step, linear_iterate
 from linkloom.operators.paths import weighted_distances
 from linkloom.operators.steps import StepStore
 from linkloom.operators.vertex_program import VertexProgram, run_vertex_program
@@ -80,6 +81,15 @@ def test_stopped_run_resumes_with_the_same_result(spark, tmp_path):
     assert resumed == pytest.approx({r.node_id: r["rank"] for r in R.pagerank(edges, 12).collect()}, rel=1e-12)
 
 
+def test_a_step_on_a_large_graph_moves_only_the_sums(spark):
+    pairs = steps.dealt(weighted_pairs(graph(spark, TREE)), "src", together=True)
+    state = steps.dealt(endpoints(pairs).selectExpr("node_id", "0.15D as base", "1.0D as x"), "node_id")
+    step = _step(state, pairs, 0.85, steps.BROADCAST_ROWS + 1)
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(dst" in plan
+    assert {r.node_id: r.x for r in step.collect()}[3] == pytest.approx(0.15 + 0.85)
+
+
 def test_unsettled_run_is_an_error(spark):
     edges = graph(spark, TREE + [(3, 0)])
     state = endpoints(edges).selectExpr("node_id", "0.15D as base", "1.0D as x")
