@@ -157,6 +157,35 @@ def test_short_lines_with_one_edit_are_repeated(spark):
     assert sum(not marked[i, 1].kept for i in range(len(pairs))) >= 0.97 * len(pairs)
 
 
+def _bands_of(lines):
+    data = [line.encode() for line in lines]
+    offsets = np.cumsum([0, *map(len, data)])
+    return line_dedup.band_keys(*line_dedup.line_shingles(np.frombuffer(b"".join(data), np.uint8), offsets))
+
+
+def test_long_lines_of_one_language_share_no_bands():
+    """Made-up lines of the same syllables, each with a copy in which some syllables are changed."""
+    rng = random.Random(3)
+    syllables = ["tion ", "the ", "ing ", "er", "an", "that ", "ou", "ed ", "re", "wh", "st ", "on", "ble ", "en", "hea", "of ", "to ", "in", "ly ", "nd"]
+    lines, copies = [], []
+    for _ in range(2000):
+        parts = rng.choices(syllables, k=200)
+        lines.append("".join(parts))
+        for at in rng.sample(range(200), 2):
+            parts[at] = "x"
+        copies.append("".join(parts))
+    keys, changed = _bands_of(lines), _bands_of(copies)
+    sharing = sum(len(band) - len(np.unique(band)) for band in keys.T)
+    assert sharing < len(lines) / 2  # of 15 bands each
+    assert (keys == changed).any(axis=1).mean() > 0.99
+
+
+def test_repetitive_lines_share_a_band_at_any_length():
+    keys = _bands_of(["-" * 5, "-" * 500, "ab" * 20, "ab" * 300])
+    assert (keys[0] == keys[1]).any() and (keys[2] == keys[3]).any()
+    assert not (keys[0] == keys[2]).any()
+
+
 def test_line_shingles_are_characters():
     lines = ["Ünï–cödé 😀😀😀😀x", "AbC", "", "abcde", "\U0001f600" * 5]
     data = "".join(lines).encode()
