@@ -14,6 +14,7 @@ from linkloom.plans import inputs
 from linkloom.session import run_folder
 from linkloom.sources.crawl import duplicate_urls, pages
 from linkloom.sources.gexf import gexf_lines, write_gexf
+from linkloom.sources.tables import spread, task_count
 
 
 def duplicate_page_urls(spark: SparkSession, base: str) -> DataFrame:
@@ -39,20 +40,24 @@ def induced_subgraph(spark: SparkSession, base: str, dataset: str = "web_a") ->
     return g.induced_subgraph(inputs.edges(spark, base, dataset), kept).select("line_id", "src", "dst")
 
 
-def host_links(spark: SparkSession, base: str, dataset: str) -> DataFrame:
-    """Edges re-keyed to lower-cased hosts; edges with an unlisted end are left out."""
-    p = pages(inputs.web_nodes(spark, base), dataset).select("node_id", F.lower("host").alias("host"))
-    e = inputs.edges(spark, base, dataset)
-    s = p.select(F.col("node_id").alias("src"), F.col("host").alias("src_host"))
-    d = p.select(F.col("node_id").alias("dst"), F.col("host").alias("dst_host"))
-    return e.join(s, "src").join(d, "dst")
-
-
 def host_link_graph(spark: SparkSession, base: str, dataset: str = "web_a") -> DataFrame:
-    """Host-to-host link counts and distinct page pairs."""
-    h = host_links(spark, base, dataset)
-    return h.groupBy("src_host", "dst_host").agg(
-        F.count(F.lit(1)).alias("links"), F.count_distinct("src", "dst").alias("distinct_pairs")
+    """Host-to-host link counts and distinct page pairs, by lower-cased hosts; links with an unlisted end are left out.
+
+    Links are summed by source host and target page before the target's host
+    is looked up, so a page with very many links doesn't end up in one task.
+    """
+    tasks = task_count(spark, base, "edge_lines")
+    p = pages(inputs.web_nodes(spark, base), dataset).select("node_id", F.lower("host").alias("host"))
+    pairs = spread(inputs.edges(spark, base, dataset), tasks, "src").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    from_hosts = pairs.join(p.select(F.col("node_id").alias("src"), F.col("host").alias("src_host")), "src")
+    to_pages = (
+        spread(from_hosts, tasks, "src_host", "dst")
+        .groupBy("src_host", "dst")
+        .agg(F.sum("links").alias("links"), F.count(F.lit(1)).alias("distinct_pairs"))
+    )
+    between = spread(to_pages, tasks, "dst").join(p.select(F.col("node_id").alias("dst"), F.col("host").alias("dst_host")), "dst")
+    return between.groupBy("src_host", "dst_host").agg(
+        F.sum("links").alias("links"), F.sum("distinct_pairs").alias("distinct_pairs")
     )
 
 
