@@ -2,11 +2,13 @@
 
 import pytest
 
-from linkloom.plans import crawl
+from linkloom.plans import crawl, feed
 from linkloom.sources import tables
 
 
-@pytest.mark.parametrize("job, read", [(crawl.host_link_graph, ["edge_lines"])])
+@pytest.mark.parametrize(
+    "job, read", [(crawl.host_link_graph, ["edge_lines"]), (feed.link_history.__wrapped__, ["edge_lines", "link_events"])]
+)
 def test_tasks_grow_in_number_with_the_input(spark, web, monkeypatch, job, read):
     expected = job(spark, web)
     monkeypatch.setattr(tables, "TASK_BYTES", 100)
