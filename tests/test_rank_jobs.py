@@ -1,9 +1,12 @@
 """Rank jobs on the small web, against the same ranks worked out in plain Python."""
 
+import random
 from collections import Counter
 
 import pytest
 
+from linkloom.operators import rank
+from linkloom.operators.steps import StepStore
 from linkloom.plans import merged, ranking
 
 SNAPSHOT = [(1, 2), (1, 2), (2, 3), (3, 1), (3, 9)]
@@ -41,6 +44,16 @@ def test_fixed_steps(spark, web):
     assert found(ranking.host_pagerank(spark, web)) == pytest.approx({"a.org": 1.0, "b.org": 1.0})
 
 
+def test_converged_ranks_take_few_tables(spark, tmp_path):
+    rng = random.Random(6)
+    links = [(rng.randrange(60), rng.randrange(60)) for _ in range(240)]
+    store = StepStore(spark, str(tmp_path / "run"))
+    ranks = rank.pagerank_converged(spark.createDataFrame(links, "src bigint, dst bigint"), store=store)
+    assert found(ranks) == pytest.approx(pagerank(links), rel=1e-4)
+    # 0.85 ** 60 is still above the tolerance, so one table for each plain push would be over 60
+    assert store.last_committed() <= 30
+
+
 def test_highest_ranks_with_their_pages(spark, web):
     ranks = pagerank(SNAPSHOT, 20)
     rows = ranking.pagerank_top(spark, web, k=3).collect()
