@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from linkloom.operators import rank
+from linkloom.operators import linear, rank
 from linkloom.operators.steps import StepStore
 from linkloom.plans import merged, ranking
 
@@ -54,6 +54,22 @@ def test_converged_ranks_take_few_tables(spark, tmp_path):
     assert store.last_committed() <= 30
 
 
+def test_converged_ranks_send_few_messages(spark, monkeypatch):
+    rng = random.Random(7)
+    links = {(rng.randrange(60), rng.randrange(60)) for _ in range(240)}
+    sent = []
+
+    def counted(cur, pairs, alpha, due, *rest):
+        sent.append(pairs.join(cur.filter(due).withColumnRenamed("node_id", "src"), "src").count())
+        return push(cur, pairs, alpha, due, *rest)
+
+    push = linear._push
+    monkeypatch.setattr(linear, "_push", counted)
+    ranks = rank.pagerank_converged(spark.createDataFrame(list(links), "src bigint, dst bigint"))
+    assert found(ranks) == pytest.approx(pagerank(links), rel=1e-4)
+    assert sum(sent) <= 12 * len(links)
+
+
 def test_highest_ranks_with_their_pages(spark, web):
     ranks = pagerank(SNAPSHOT, 20)
     rows = ranking.pagerank_top(spark, web, k=3).collect()
